@@ -140,3 +140,21 @@ def shooting_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-match shooting numbers of every stored shooting log page, keyed by date."""
     scanned = scanned_pages(_latest(spark, tables_dir), (SHOOTING,))
     return shooting_rows(table_rows(scanned, 0, ["url"]), ["url"])
+
+
+def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetches and distinct urls per page kind and HTTP status."""
+    from pitchside.functions.columns import url_kind
+
+    cp = Tables(spark, tables_dir).crawl_pages.select("url", "status")
+    return cp.groupBy(url_kind("url").alias("kind"), "status").agg(
+        F.count("*").alias("fetches"), F.count_distinct("url").alias("urls"))
+
+
+def team_names_from_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long team name of every stored team page url."""
+    from pitchside.functions.columns import team_from_url
+
+    cp = Tables(spark, tables_dir).crawl_pages.select("url")
+    urls = cp.where(F.col("url").contains("/squads/") & ~F.col("url").contains("/matchlogs/")).distinct()
+    return urls.select("url", team_from_url("url").alias("team"))
