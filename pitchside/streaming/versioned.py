@@ -1,0 +1,54 @@
+"""A table written one whole version per micro-batch, with commit markers.
+
+Each micro-batch writes its result to a new folder ``v=<batch_id>`` and
+then a small marker under ``_commits``.  Readers take the newest version
+that has a marker, so they never see a half-written batch.  A batch that is
+replayed after a stop rewrites the same folder from the same input (the
+stream's checkpoint replays it with the same id), so a restart neither
+loses nor repeats rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _commits(self) -> list[int]:
+        try:
+            marks = self.spark.read.json(f"{self.path}/_commits")
+        except AnalysisException:
+            return []
+        if "batch" not in marks.columns:
+            return []
+        return sorted(r.batch for r in marks.select("batch").distinct().collect())
+
+    def version_before(self, batch_id: int) -> int | None:
+        """Newest committed version older than ``batch_id`` (the base a replayed batch builds on)."""
+        older = [b for b in self._commits() if b < batch_id]
+        return older[-1] if older else None
+
+    def read_version(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def base_for(self, batch_id: int) -> DataFrame | None:
+        v = self.version_before(batch_id)
+        return None if v is None else self.read_version(v)
+
+    def commit(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
+        mark = self.spark.range(1).select(F.lit(batch_id).alias("id"))
+        mark.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The newest committed version."""
+        done = self._commits()
+        if not done:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.read_version(done[-1])
