@@ -11,7 +11,7 @@ from pitchside.functions.columns import finite
 
 
 def trailing_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str],
-                  order_by: Sequence[str], n: int = 3, suffix: str = "_rolling") -> DataFrame:
+                  order_by: Sequence, n: int = 3, suffix: str = "_rolling") -> DataFrame:
     """Add ``<col><suffix>``: the mean over the ``n`` previous rows of the group.
 
     The current row is excluded, and the mean is null unless all ``n``

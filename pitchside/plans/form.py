@@ -124,5 +124,7 @@ def side_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def events_trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's mean event value over their three previous events."""
     ev = Tables(spark, tables_dir).events.distinct()
-    out = trailing_mean(ev, ["value"], ["user_id"], ["ts", "event_id", "value"], n=3)
+    # Events without a time or id sort after the dated ones, as in a sorted event log.
+    order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("value")]
+    out = trailing_mean(ev, ["value"], ["user_id"], order, n=3)
     return out.select("event_id", "user_id", "ts", "value", "value_rolling")
