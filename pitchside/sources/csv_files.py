@@ -33,6 +33,10 @@ _EXACT = {
 }
 
 
+# Stand-in for a quoted empty field while reading: two private-use code points.
+_EMPTY_MARK = "\ue000\ue001"
+
+
 def write_match_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header, replacing earlier output at ``path``."""
     opts = {k: v for k, v in _EXACT.items() if v is not None}
@@ -40,9 +44,18 @@ def write_match_csv(df: DataFrame, path: str) -> None:
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_match_csv` with its declared schema."""
+    """Read a folder written by :func:`write_match_csv` with its declared schema.
+
+    An unquoted empty field is null.  A quoted empty field is read as a
+    private-use marker first (the CSV reader would otherwise turn it into
+    null too) and then restored to empty text.
+    """
     opts = {k: v for k, v in _EXACT.items() if v is not None and k != "emptyValue"}
-    return spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", **opts).csv(path)
+    raw = spark.read.schema(schema).options(multiLine="true", mode="FAILFAST", emptyValue=_EMPTY_MARK,
+                                            **opts).csv(path)
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields]
+    return raw.select(*cols)
 
 
 def export_match_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
