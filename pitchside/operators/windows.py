@@ -20,11 +20,11 @@ def trailing_mean(df: DataFrame, cols: Sequence[str], by: Sequence[str],
     one window operator for them.
     """
     w = Window.partitionBy(*by).orderBy(*order_by).rowsBetween(-n, -1)
-    out = df
+    means = {}
     for c in cols:
         v = finite(c)
-        out = out.withColumn(f"{c}{suffix}", F.when(F.count(v).over(w) == n, F.avg(v).over(w)))
-    return out
+        means[f"{c}{suffix}"] = F.when(F.count(v).over(w) == n, F.avg(v).over(w))
+    return df.withColumns(means)
 
 
 def complete_windows(df: DataFrame, cols: Sequence[str], suffix: str = "_rolling") -> DataFrame:

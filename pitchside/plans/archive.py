@@ -94,7 +94,8 @@ def alias_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         "league_id", "team", "n_rows",
         F.col("alias").isNotNull().alias("has_alias"),
         name_key(F.coalesce("alias", "team")).alias("_k"))
-    opponents = rows.select("league_id", name_key("opponent").alias("_k")).distinct()
+    opponents = rows.select("league_id", "opponent").distinct() \
+        .select("league_id", name_key("opponent").alias("_k")).distinct()
     gaps = teams.join(opponents, ["league_id", "_k"], "left_anti")
     return gaps.select("league_id", "team", "has_alias", "n_rows")
 

@@ -26,7 +26,7 @@ from pitchside.operators.versions import league_rows
 from pitchside.operators.windows import complete_windows
 from pitchside.plans.archive import split_column, with_schedule_features
 from pitchside.plans.form import ROLLING, form_rows
-from pitchside.session import fresh_path
+from pitchside.session import fresh_path, shared_dir
 from pitchside.sources.tables import STATS, Tables
 
 CUTOFF = "2022-01-01"
@@ -36,9 +36,17 @@ TRAIN_PARTITIONS = 8
 
 
 def forest(trees: int = 50, max_depth: int = 10, seed: int = 1) -> RandomForestClassifier:
+    """The forest recipe.
+
+    Node ids are cached (and checkpointed every 10 levels to the shared
+    folder) instead of re-walking every tree for every row at each level,
+    and up to 1 GB of split statistics is gathered per pass, so more nodes
+    are split per pass over the data.  Neither changes the trees grown.
+    """
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=max_depth,
-        minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=seed, maxBins=32)
+        minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=seed, maxBins=32,
+        cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 
 
 def _assemble(df: DataFrame, predictors: list[str]) -> DataFrame:
@@ -47,6 +55,7 @@ def _assemble(df: DataFrame, predictors: list[str]) -> DataFrame:
 
 def fit(train: DataFrame, predictors: list[str], order: list[str], **params) -> RandomForestClassificationModel:
     """Fit the forest on ``train`` (needs ``target``) in a fixed layout for repeatable trees."""
+    shared_dir(train.sparkSession)
     fixed = train.repartition(TRAIN_PARTITIONS, *order).sortWithinPartitions(*order)
     data = _assemble(fixed.withColumn("label", F.col("target").cast("double")), predictors)
     return forest(**params).fit(data.select("features", "label"))
