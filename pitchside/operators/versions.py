@@ -5,6 +5,10 @@ keyed by ``(league_id, team, date, comp)``; its current version has the
 latest ``scraped_at``, then the larger ``row_index``.  The choice is an
 aggregation, not a window, so it combines map-side before the shuffle:
 a key repeated millions of times still sends one row per map task.
+
+The pick reads whole rows on purpose: two collections can agree on
+``scraped_at`` and ``row_index`` yet differ elsewhere, and only comparing
+every column makes every job choose the same version of such a row.
 """
 
 from __future__ import annotations
