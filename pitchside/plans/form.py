@@ -16,7 +16,7 @@ from pitchside.functions.columns import parse_date, win_label
 from pitchside.operators import metrics
 from pitchside.operators.pairing import pair_sides as pair_rows
 from pitchside.operators.versions import league_rows
-from pitchside.operators.windows import complete_windows, trailing_mean
+from pitchside.operators.windows import complete_windows, split_trailing_mean, trailing_mean
 from pitchside.sources.tables import STATS, Tables
 
 CUTOFF = "2022-01-01"
@@ -126,5 +126,6 @@ def events_trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     ev = Tables(spark, tables_dir).events.distinct()
     # Events without a time or id sort after the dated ones, as in a sorted event log.
     order = [F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), F.col("value")]
-    out = trailing_mean(ev, ["value"], ["user_id"], order, n=3)
+    # One user may hold a large share of all events, so hot users are split across tasks.
+    out = split_trailing_mean(ev, ["value"], ["user_id"], order, n=3)
     return out.select("event_id", "user_id", "ts", "value", "value_rolling")
