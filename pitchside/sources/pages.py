@@ -16,9 +16,22 @@ SHOOTING_COLUMNS = {"sh": "Sh", "sot": "SoT", "dist": "Dist", "fk": "FK", "pk":
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _scan_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def latest_pages(crawl_pages: DataFrame) -> DataFrame:
-    """Per url, the status-200 fetch with the latest ``fetched_at`` (ties: larger ``page_id``)."""
+    """Per url, the status-200 fetch with the latest ``fetched_at`` (ties: larger ``page_id``).
+
+    The fetches are hash partitioned by url into the session's shuffle
+    partition count before the pick.  The pick needs that clustering anyway,
+    so no exchange is added, and an explicit count keeps adaptive execution
+    from merging the output into a few partitions: a page store is small in
+    bytes but costly to parse, and the parse after this step should use
+    every core.
+    """
     ok = crawl_pages.where(F.col("status") == 200).select("url", "page_id", "fetched_at", "html")
+    ok = ok.repartition(_scan_partitions(ok), "url")
     return latest_per_key(ok, ["url"], ["fetched_at", "page_id"]).select(
         "url", "page_id", "fetched_at", "html")
 
@@ -73,6 +86,8 @@ def page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_page_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every anchor's link target on each page of a generic page table."""
     pages = Tables(spark, tables_dir).pages
+    # Spread the parse over the cluster, however the table is split into files.
+    pages = pages.repartition(_scan_partitions(pages), "page_id")
     return anchor_rows(scanned_pages(pages), ["page_id", "url"])
 
 
