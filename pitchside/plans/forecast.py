@@ -5,8 +5,9 @@ hour, weekday) and, for the form models, the eight trailing means.  The
 forest follows a fixed recipe: 50 trees, a node is split only when both
 children keep at least 5 rows (so only nodes of 10 or more rows split),
 square-root feature sampling and seed 1.  Training rows are put into a fixed
-number of partitions, sorted within each, so a rerun builds the same
-forest.
+number of partitions (the session's shuffle partition count unless
+given), sorted within each, so a rerun on the same configuration builds
+the same forest.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ from pitchside.sources.tables import STATS, Tables
 CUTOFF = "2022-01-01"
 SCHEDULE = ["venue_code", "opp_code", "hour", "day_code"]
 FORM = SCHEDULE + ROLLING
-TRAIN_PARTITIONS = 8
 
 
 def forest(trees: int = 50, max_depth: int = 10, seed: int = 1) -> RandomForestClassifier:
@@ -53,10 +53,13 @@ def _assemble(df: DataFrame, predictors: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=predictors, outputCol="features").transform(df)
 
 
-def fit(train: DataFrame, predictors: list[str], order: list[str], **params) -> RandomForestClassificationModel:
+def fit(train: DataFrame, predictors: list[str], order: list[str], partitions: int | None = None,
+        **params) -> RandomForestClassificationModel:
     """Fit the forest on ``train`` (needs ``target``) in a fixed layout for repeatable trees."""
-    shared_dir(train.sparkSession)
-    fixed = train.repartition(TRAIN_PARTITIONS, *order).sortWithinPartitions(*order)
+    spark = train.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fixed = train.repartition(n, *order).sortWithinPartitions(*order)
     data = _assemble(fixed.withColumn("label", F.col("target").cast("double")), predictors)
     return forest(**params).fit(data.select("features", "label"))
 
