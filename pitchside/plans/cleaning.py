@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from pitchside.functions.columns import finite, parse_date
 from pitchside.operators.versions import current_rows
-from pitchside.session import fresh_path
+from pitchside.session import fresh_path, shared_dir
 from pitchside.sources.tables import MATCH_FIELDS, Tables
 
 NON_NEGATIVE = ["gf", "ga", "sh", "sot", "fk", "pk", "pkatt"]
@@ -44,7 +44,7 @@ def load_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     out = (out_dir or fresh_path(spark, "archive")).rstrip("/")
     rows = classify(current_rows(Tables(spark, tables_dir).match_log))
-    fresh_path(spark, "classify")
+    shared_dir(spark)
     rows = rows.checkpoint()
     names = [n for n, _ in MATCH_FIELDS]
     rows.where(F.col("reason").isNull()).select(*names).write.mode("overwrite").parquet(f"{out}/clean")

@@ -20,12 +20,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import parse_date
+from pitchside.functions.columns import kickoff_hour, parse_date, win_label
+from pitchside.operators.indexing import dense_index
 from pitchside.operators import metrics
 from pitchside.operators.pairing import pair_sides
 from pitchside.operators.versions import league_rows
 from pitchside.operators.windows import complete_windows
 from pitchside.plans.archive import split_column, with_schedule_features
+from pitchside.plans.crawl import upcoming_fixtures
 from pitchside.plans.form import ROLLING, form_rows
 from pitchside.session import fresh_path, shared_dir
 from pitchside.sources.tables import STATS, Tables
@@ -92,7 +94,7 @@ def form_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout(rows: DataFrame, predictors: list[str], cutoff: str = CUTOFF, **params):
     """Split by date, fit on the earlier rows, score the later ones: ``(train, scored)``."""
-    fresh_path(rows.sparkSession, "holdout")
+    shared_dir(rows.sparkSession)
     split = rows.withColumn("split", split_column("match_date", cutoff)).checkpoint()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -191,7 +193,6 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
     t = Tables(spark, tables_dir)
     rows = league_rows(t.match_log, t.leagues)
     formed = complete_windows(form_rows(rows), STATS)
-    from pitchside.operators.indexing import dense_index
     codes = {}
     for c in ("venue", "opponent"):
         d = rows.select("league_id", c).where(F.col(c).isNotNull()).distinct()
@@ -201,7 +202,6 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
             "league_id", c, (F.col("_g") - F.col("_g0")).cast("int").alias("code"))
     feats = formed.join(codes["venue"].withColumnRenamed("code", "venue_code"), ["league_id", "venue"], "left") \
         .join(codes["opponent"].withColumnRenamed("code", "opp_code"), ["league_id", "opponent"], "left")
-    from pitchside.functions.columns import day_code, kickoff_hour, win_label
     feats = feats.withColumns({
         "venue_code": F.coalesce("venue_code", F.lit(-1)),
         "opp_code": F.coalesce("opp_code", F.lit(-1)),
@@ -209,7 +209,7 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
         "match_date": parse_date("date")}).withColumn("day_code", F.weekday("match_date"))
     feats = feats.where(F.col("hour").isNotNull() & F.col("match_date").isNotNull()) \
         .withColumn("split", split_column("match_date", cutoff))
-    fresh_path(spark, "per-league")
+    shared_dir(spark)
     feats = feats.select("league_id", "team", "date", "match_date", "target", "split", *FORM).checkpoint()
     classes = feats.where(F.col("split") == "train").groupBy("league_id").agg(
         F.count("*").alias("n"), F.sum("target").alias("wins"))
@@ -248,14 +248,12 @@ def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataF
     hour; venue and opponent codes are numbered over the training and the
     scored rows together, so both sides of the model share one dictionary.
     """
-    from pitchside.plans.crawl import upcoming_fixtures
-
     t = Tables(spark, tables_dir)
     train = league_rows(t.match_log, t.leagues).select(
         "league_id", "team", "date", "time", "venue", "opponent", "result")
     upcoming = upcoming_fixtures(spark, tables_dir, n).withColumn("date", F.col("date").cast("string"))
     code_rows = train.select("venue", "opponent").unionByName(upcoming.select("venue", "opponent"))
-    fresh_path(spark, "upcoming")
+    shared_dir(spark)
     train_f = with_schedule_features(train, code_rows).where(
         F.col("hour").isNotNull() & F.col("day_code").isNotNull()).checkpoint()
     model = fit(train_f, SCHEDULE, ["league_id", "team", "date"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchside.functions.columns import absolute_url
+from pitchside.functions.columns import absolute_url, team_from_url, url_kind
 from pitchside.operators.versions import latest_per_key
 from pitchside.sources.html import page_scanner
 from pitchside.sources.tables import Tables
@@ -159,8 +159,6 @@ def shooting_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetches and distinct urls per page kind and HTTP status."""
-    from pitchside.functions.columns import url_kind
-
     cp = Tables(spark, tables_dir).crawl_pages.select("url", "status")
     return cp.groupBy(url_kind("url").alias("kind"), "status").agg(
         F.count("*").alias("fetches"), F.count_distinct("url").alias("urls"))
@@ -168,8 +166,6 @@ def fetch_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_names_from_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long team name of every stored team page url."""
-    from pitchside.functions.columns import team_from_url
-
     cp = Tables(spark, tables_dir).crawl_pages.select("url")
     urls = cp.where(F.col("url").contains("/squads/") & ~F.col("url").contains("/matchlogs/")).distinct()
     return urls.select("url", team_from_url("url").alias("team"))
