@@ -110,6 +110,17 @@ def predict_matches(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF)
                          "probability", "predicted")
 
 
+def forecast_calibration(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF,
+                         bins: int = 10) -> DataFrame:
+    """How well the recent-form forest's win probabilities match what happened.
+
+    The held-out test rows are grouped into probability bins; each bin gives
+    its row count, mean predicted probability and observed win share.
+    """
+    _, scored = holdout(form_feature_rows(spark, tables_dir), FORM, cutoff)
+    return metrics.calibration(scored, bins)
+
+
 def baseline_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Predicted and actual win of each test-period league match (schedule features)."""
     _, scored = holdout(schedule_rows(spark, tables_dir), SCHEDULE, cutoff)

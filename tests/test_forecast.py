@@ -122,3 +122,19 @@ def test_fit_forest_ranks_venue_first(spark, archive_dir):
     assert max(rows.values(), key=lambda r: r.importance).feature == "venue_code"
     assert rows["venue_code"].trees == 50
     assert os.path.exists(rows["venue_code"].model_path.replace("file:", ""))
+
+
+def test_forecast_calibration_bins_cover_every_test_row(spark, archive_dir):
+    cal = forecast.forecast_calibration(spark, archive_dir).collect()
+    scored = forecast.predict_matches(spark, archive_dir)
+    _, n_test = _accuracy(forecast.baseline_forecast(spark, archive_dir))
+    assert all(0 <= r.bin < 10 and r.lower <= r.mean_probability <= r.upper for r in cal)
+    n_form_test = forecast.holdout_evaluate(spark, archive_dir).first().n_test
+    assert sum(r.n for r in cal) == n_form_test
+    assert scored.count() == n_test
+    # Home sides always win here, so confident bins are right: high bins win, low bins lose.
+    for r in cal:
+        if r.bin >= 8:
+            assert r.win_share >= 0.9
+        if r.bin <= 1:
+            assert r.win_share <= 0.1

@@ -1,4 +1,4 @@
-"""Checked reshaping helpers on small tables built by the test."""
+"""Checked reshaping helpers and the calibration bins on small tables built by the test."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from pitchside.operators import frames
+from pitchside.operators.metrics import calibration
 
 
 def test_drop_columns_rejects_unknown(spark):
@@ -46,3 +47,18 @@ def test_apply_per_group_drops_null_keys(spark):
 
     out = frames.apply_per_group(df, ["team"], centred, "team string, v double")
     assert sorted(tuple(r) for r in out.collect()) == [("a", -1.0), ("a", 1.0), ("b", 0.0)]
+
+
+def test_calibration_bins_by_brute_force(spark):
+    rows = [(0.05, 0), (0.15, 1), (0.19, 0), (0.5, 1), (0.99, 1), (1.0, 1), (None, 1)]
+    df = spark.createDataFrame(rows, "probability double, actual int")
+    got = {r.bin: (r.n, round(r.mean_probability, 9), r.win_share) for r in calibration(df).collect()}
+    want = {}
+    for p, a in rows:
+        if p is None:
+            continue
+        b = min(int(p * 10), 9)
+        want.setdefault(b, []).append((p, a))
+    want = {b: (len(v), round(sum(p for p, _ in v) / len(v), 9), sum(a for _, a in v) / len(v))
+            for b, v in want.items()}
+    assert got == want
