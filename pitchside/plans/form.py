@@ -23,9 +23,16 @@ CUTOFF = "2022-01-01"
 ROLLING = [f"{s}_rolling" for s in STATS]
 
 
-def form_rows(league: DataFrame) -> DataFrame:
-    """League rows with the eight trailing means (null when the window is incomplete)."""
-    return trailing_mean(league, STATS, ["league_id", "team"], ["date"], n=3)
+def form_rows(league: DataFrame, split_hot_groups: bool = False) -> DataFrame:
+    """League rows with the eight trailing means (null when the window is incomplete).
+
+    A team's history grows with the seasons it plays, not with the archive,
+    so one window per team is the default.  ``split_hot_groups`` switches to
+    the range-sliced version for archives where one team holds a large share
+    of the rows; both give the same means.
+    """
+    mean = split_trailing_mean if split_hot_groups else trailing_mean
+    return mean(league, STATS, ["league_id", "team"], ["date"], n=3)
 
 
 def trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pitchside.operators.versions import league_rows
 from pitchside.operators.windows import split_trailing_mean, trailing_mean
-from tests.conftest import rows_of_spark, sort_rows
+from pitchside.plans.form import form_rows
+from pitchside.sources.tables import Tables
+from tests.conftest import rows_of_spark, sort_rows, tables_dir
 
 
 def _events(spark):
@@ -44,3 +47,12 @@ def test_split_keeps_every_row_with_two_stats(spark):
     want = trailing_mean(df, ["x", "y"], ["team"], ["d"], n=3)
     assert sort_rows(rows_of_spark(got)) == sort_rows(rows_of_spark(want))
     assert got.where("team = 'a' and d = 3").first().x_rolling == 1.0
+
+
+def test_form_rows_same_with_split_groups(spark):
+    t = Tables(spark, tables_dir("odd"))
+    rows = league_rows(t.match_log, t.leagues)
+    plain = form_rows(rows)
+    split = form_rows(rows, split_hot_groups=True)
+    assert split.columns == plain.columns
+    assert sort_rows(rows_of_spark(split)) == sort_rows(rows_of_spark(plain))
