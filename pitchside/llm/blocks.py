@@ -101,3 +101,38 @@ def per_request(row: np.ndarray, n: int, *arrays: np.ndarray) -> list[list[bytes
 def crc_mod(column: str | Column, n: int) -> Column:
     """Remainder of the CRC-32 of a column's text, for repeatable splits; null counts as empty text."""
     return F.crc32(F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("string").cast("binary")) % n
+
+
+def member(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is among the sorted known ones, and where."""
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return known[at] == keys, at
+
+
+def repeats(keys: np.ndarray, again: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of a bucket's keys: which occur more than once in the corpus, and which request is first by ``order``."""
+    by = np.lexsort((*order, keys))
+    start = np.ones(len(keys), bool)
+    start[1:] = keys[by[1:]] != keys[by[:-1]]
+    group = np.cumsum(start) - 1
+    many = (np.bincount(group) > 1) | (np.bincount(group, again[by]) > 0) if len(keys) else np.empty(0, bool)
+    repeated, first = np.empty(len(keys), bool), np.empty(len(keys), bool)
+    repeated[by], first[by] = many[group], start
+    return repeated, first
+
+
+#: Columns of requests that say which keys a block holds more than once.
+COUNTED = "bucket int, block int, keys binary, again binary"
+
+
+def repeated_keys(asked: DataFrame) -> DataFrame:
+    """For every block (``block``, ``keys``) those of its keys that occur more than once in the corpus."""
+
+    def answer(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
+        repeated, _ = repeats(keys, unpacked(rows["again"], "u1"))
+        kept, = per_request(row[repeated], len(rows), keys[repeated])
+        return pa.table({"block": rows["block"], "keys": pa.array(kept, pa.binary())})
+
+    return each_bucket(asked, answer, "block int, keys binary")

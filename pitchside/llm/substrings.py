@@ -50,26 +50,6 @@ def _anchors(found: words.Words, length: int) -> tuple[np.ndarray, np.ndarray, i
     return at, words.window_hashes(found.hashes, size)[at] if len(at) else np.empty(0, np.uint64), period
 
 
-def _member(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key is among the sorted known ones, and where."""
-    if not len(known):
-        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return known[at] == keys, at
-
-
-def _groups(keys: np.ndarray, again: np.ndarray, *order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of a bucket's keys: which occur more than once in the corpus, and which request is first by ``order``."""
-    by = np.lexsort((*order, keys))
-    start = np.ones(len(keys), bool)
-    start[1:] = keys[by[1:]] != keys[by[:-1]]
-    group = np.cumsum(start) - 1
-    many = (np.bincount(group) > 1) | (np.bincount(group, again[by]) > 0) if len(keys) else np.empty(0, bool)
-    repeated, first = np.empty(len(keys), bool), np.empty(len(keys), bool)
-    repeated[by], first[by] = many[group], start
-    return repeated, first
-
-
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20,
                    block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Every document without the words of passages that start earlier in the corpus.
@@ -91,11 +71,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys, count = np.unique(_anchors(found, length)[1], return_counts=True)
         return blocks.requests(block, keys, n, again=(count > 1).astype(np.uint8))
 
-    def repeated_anchors(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
-        repeated, _ = _groups(keys, blocks.unpacked(rows["again"], "u1"))
-        keys, = blocks.per_request(row[repeated], len(rows), keys[repeated])
-        return pa.table({"block": rows["block"], "keys": pa.array(keys, pa.binary())})
-
     def ask_passages(rows: pa.Table, given: pa.Table) -> pa.Table:
         if not len(rows):
             return blocks.requests(0, np.empty(0, np.uint64), n, owner=np.empty(0), again=np.empty(0))
@@ -103,7 +78,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         rows, found = _read(rows)
         at, keys, period = _anchors(found, length)
         near = np.zeros(len(found.hashes) + period + 1, np.int64)
-        near[at[_member(keys, np.sort(blocks.unpacked(given["keys"], "<u8")))[0]] + 1] = 1
+        near[at[blocks.member(keys, np.sort(blocks.unpacked(given["keys"], "<u8")))[0]] + 1] = 1
         near = np.cumsum(near)
         whole = words.whole_windows(found.first, length)
         start = np.flatnonzero(whole & (near[period: period + len(whole)] > near[: len(whole)]))
@@ -114,7 +89,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def first_passages(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
         block = rows["block"].to_numpy()[row]
-        repeated, first = _groups(keys, blocks.unpacked(rows["again"], "u1"), block, blocks.unpacked(rows["owner"], "<i8"))
+        repeated, first = blocks.repeats(keys, blocks.unpacked(rows["again"], "u1"), block, blocks.unpacked(rows["owner"], "<i8"))
         keys, first = blocks.per_request(row[repeated], len(rows), keys[repeated], first[repeated])
         return pa.table({"block": rows["block"], "keys": pa.array(keys, pa.binary()), "first": pa.array(first, pa.binary())})
 
@@ -125,7 +100,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         known, ours = known[by], blocks.unpacked(given["first"], "?")[by]
         start = np.flatnonzero(words.whole_windows(found.first, length))
         passages = words.window_hashes(found.hashes, length)[start] if len(start) else np.empty(0, np.uint64)
-        hit, at = _member(passages, known)
+        hit, at = blocks.member(passages, known)
         start, at = start[hit], at[hit]
         seen, first = np.unique(at, return_index=True)
         later = np.ones(len(start), bool)
@@ -139,8 +114,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             "n_removed": found.counts - _sums(keep, found.first), "kept": _joined(found, keep),
         })
 
-    anchors = blocks.each_bucket(blocks.each_block(dealt, ask_anchors, "bucket int, block int, keys binary, again binary"),
-                                 repeated_anchors, "block int, keys binary")
+    anchors = blocks.repeated_keys(blocks.each_block(dealt, ask_anchors, blocks.COUNTED))
     asked = blocks.each_block_with(dealt, anchors, ask_passages, "bucket int, block int, keys binary, owner binary, again binary")
     passages = blocks.each_bucket(asked, first_passages, "block int, keys binary, first binary")
     return blocks.each_block_with(dealt, passages, cut, f"`{id_col}` bigint, n_words bigint, n_removed bigint, kept string")
