@@ -72,12 +72,25 @@ def unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
+def planes(array: np.ndarray) -> bytes:
+    """An array's first bytes, then all second bytes and so on. Bytes that are mostly zero then compress well."""
+    return array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+
+
+def from_planes(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    """All arrays of a column of :func:`planes`, one after the other."""
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column.to_pylist() if x]
+    return np.concatenate(parts) if parts else np.empty(0, kind)
+
+
 def requests(block: int, keys: np.ndarray, n_buckets: int, **more: np.ndarray) -> pa.Table:
     """One row per bucket with the block's sorted, distinct ``keys`` and the columns that belong to them."""
     parts = list(by_bucket(keys, n_buckets))
     columns = {"bucket": pa.array([b for b, _ in parts], pa.int32()), "block": pa.array([block] * len(parts), pa.int32())}
     for name, array in {"keys": keys, **more}.items():
-        columns[name] = pa.array([packed(array[s]) for _, s in parts], pa.binary())
+        # Distances between sorted keys are shorter than the keys.
+        columns[name] = pa.array([planes(np.diff(array[s], prepend=array.dtype.type(0)) if name == "keys" else array[s]) for _, s in parts], pa.binary())
     return pa.table(columns)
 
 
@@ -86,8 +99,8 @@ def each_bucket(asked: DataFrame, answer: Callable[[pa.Table, np.ndarray, np.nda
     one after the other, and the request that each key belongs to."""
 
     def run(rows: pa.Table) -> pa.Table:
-        sizes = np.array([len(x) // 8 for x in rows["keys"].to_pylist()], np.int64)
-        return answer(rows, unpacked(rows["keys"], "<u8"), np.repeat(np.arange(len(sizes)), sizes))
+        keys = [np.cumsum(from_planes(rows["keys"].slice(i, 1), "<u8"), dtype=np.uint64) for i in range(len(rows))]
+        return answer(rows, np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
 
     return asked.groupBy("bucket").applyInArrow(run, schema)
 
@@ -131,7 +144,7 @@ def repeated_keys(asked: DataFrame) -> DataFrame:
     """For every block (``block``, ``keys``) those of its keys that occur more than once in the corpus."""
 
     def answer(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
-        repeated, _ = repeats(keys, unpacked(rows["again"], "u1"))
+        repeated, _ = repeats(keys, from_planes(rows["again"], "u1"))
         kept, = per_request(row[repeated], len(rows), keys[repeated])
         return pa.table({"block": rows["block"], "keys": pa.array(kept, pa.binary())})
 

@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def ask_passages(rows: pa.Table, given: pa.Table) -> pa.Table:
         if not len(rows):
-            return blocks.requests(0, np.empty(0, np.uint64), n, owner=np.empty(0), again=np.empty(0))
+            return blocks.requests(0, np.empty(0, np.uint64), n, owner=np.empty(0, np.int64), again=np.empty(0, np.uint8))
         block = rows["block"][0].as_py()
         rows, found = _read(rows)
         at, keys, period = _anchors(found, length)
@@ -89,7 +89,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def first_passages(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
         block = rows["block"].to_numpy()[row]
-        repeated, first = blocks.repeats(keys, blocks.unpacked(rows["again"], "u1"), block, blocks.unpacked(rows["owner"], "<i8"))
+        repeated, first = blocks.repeats(keys, blocks.from_planes(rows["again"], "u1"), block, blocks.from_planes(rows["owner"], "<i8"))
         keys, first = blocks.per_request(row[repeated], len(rows), keys[repeated], first[repeated])
         return pa.table({"block": rows["block"], "keys": pa.array(keys, pa.binary()), "first": pa.array(first, pa.binary())})
 
