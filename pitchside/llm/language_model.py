@@ -127,7 +127,7 @@ def _weigh(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
                      "value": pa.array([blocks.planes(np.ascontiguousarray(value[a:b]).view("<u8").ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: tuple[int, int] = (7, 2), block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: tuple[int, int] = (7, 2), block_bytes: int = 12 << 20) -> DataFrame:
     """The probability of every whole text under a model of the training documents.
 
     Documents with crc32(id as text) mod ``held_out[0]`` = ``held_out[1]`` are not learned from. Tokens

@@ -105,7 +105,7 @@ def _star(members: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90,
-                   block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+                   block_bytes: int = 4 << 20) -> DataFrame:
     """Every document with the group that it belongs to by links between documents whose
     n-gram sets have a Jaccard similarity of at least ``percent`` / 100.
 
