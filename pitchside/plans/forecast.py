@@ -255,8 +255,8 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
 def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Win predictions for stored league fixtures without a result.
 
-    The forest learns from every archived league match with a kick-off
-    hour; venue and opponent codes are numbered over the training and the
+    The forest learns from every archived league match. A missing kick-off hour
+    is a value of its own, so every fixture is scored; venue and opponent codes are numbered over the training and the
     scored rows together, so both sides of the model share one dictionary.
     """
     t = Tables(spark, tables_dir)
@@ -265,11 +265,12 @@ def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataF
     upcoming = upcoming_fixtures(spark, tables_dir, n).withColumn("date", F.col("date").cast("string"))
     code_rows = train.select("venue", "opponent").unionByName(upcoming.select("venue", "opponent"))
     shared_dir(spark)
-    train_f = with_schedule_features(train, code_rows).where(
-        F.col("hour").isNotNull() & F.col("day_code").isNotNull()).checkpoint()
+    hour = F.coalesce("hour", F.lit(-1))
+    train_f = with_schedule_features(train, code_rows).withColumn("hour", hour).where(
+        F.col("day_code").isNotNull()).checkpoint()
     model = fit(train_f, SCHEDULE, ["league_id", "team", "date"])
     scored_in = with_schedule_features(upcoming.withColumn("result", F.lit(None).cast("string")), code_rows)
-    scored_in = scored_in.where(F.col("hour").isNotNull() & F.col("day_code").isNotNull())
+    scored_in = scored_in.withColumn("hour", hour).where(F.col("day_code").isNotNull())
     scored = score(model, scored_in, SCHEDULE)
     return scored.select("league_id", "season", "team", F.col("date").cast("date").alias("date"),
                          "opponent", "predicted")

@@ -6,6 +6,8 @@ micro-batch with ``foreachBatch`` to a :class:`VersionedTable`.  Results
 are functions of the set of messages seen, so any arrival order or batch
 split gives the same table.  The query functions run the stream to the end
 of the available input (``availableNow``) and return the final table.
+Given the ``out_dir`` of an earlier run, they go on where it ended and read only
+new files; otherwise they start in a new folder.
 """
 
 from __future__ import annotations
@@ -26,11 +28,17 @@ LATE_AFTER_DAYS = 14
 
 
 def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (``<table>.parquet`` or ``<table>*.parquet``)."""
-    return (spark.readStream.schema(SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+    """Stream the Parquet files of ``table`` in ``folder``.
+
+    ``<table>.parquet`` may be a folder of part files, which is then the source, or
+    a single file, beside which later ones arrive as ``<table>*.parquet``.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    if files.exists(path) and files.getFileStatus(path).isDirectory():
+        return stream.parquet(f"{folder}/{table}.parquet")
+    return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def run_to_end(stream: DataFrame, apply, checkpoint: str) -> None:
@@ -57,9 +65,9 @@ def stream_upsert(spark: SparkSession, feed_dir: str, out_dir: str) -> Versioned
     return table
 
 
-def stream_upsert_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_upsert_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Newest version of each team's match from the update feed read as a stream."""
-    out = fresh_path(spark, "stream-upsert")
+    out = out_dir or fresh_path(spark, "stream-upsert")
     return stream_upsert(spark, tables_dir, out).read()
 
 
@@ -105,10 +113,10 @@ def form_batch(spark: SparkSession, archive: DataFrame, leagues: DataFrame,
     return apply
 
 
-def stream_form_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_form_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recent-form features of league matches kept current as the update feed arrives."""
     t = Tables(spark, tables_dir)
-    out = fresh_path(spark, "stream-form")
+    out = out_dir or fresh_path(spark, "stream-form")
     versions = VersionedTable(spark, f"{out}/versions")
     features = VersionedTable(spark, f"{out}/features")
     run_to_end(feed(spark, tables_dir, "match_updates"),
@@ -140,13 +148,13 @@ def daily_batch(counts: VersionedTable, late_path: str):
     return apply
 
 
-def stream_daily_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Results per league and match day from the update stream; late rows go to their own table.
 
     Redeliveries are dropped by a streaming de-duplication on ``update_id``
     (its state lives in the checkpoint), so counts are added exactly once.
     """
-    out = fresh_path(spark, "stream-daily")
+    out = out_dir or fresh_path(spark, "stream-daily")
     counts = VersionedTable(spark, f"{out}/counts")
     stream = feed(spark, tables_dir, "match_updates").dropDuplicates(["update_id"])
     run_to_end(stream, daily_batch(counts, f"{out}/late"), f"{out}/_checkpoint")
@@ -164,9 +172,9 @@ def page_batch(table: VersionedTable):
     return apply
 
 
-def incremental_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_page_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Latest status-200 fetch per url, maintained batch by batch as fetches land."""
-    out = fresh_path(spark, "page-ingest")
+    out = out_dir or fresh_path(spark, "page-ingest")
     table = VersionedTable(spark, f"{out}/pages")
     run_to_end(feed(spark, tables_dir, "crawl_pages"), page_batch(table), f"{out}/_checkpoint")
     return table.read().select("url", "page_id", "fetched_at", "html")

@@ -20,19 +20,21 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> list[int]:
+    def _newest(self, below: int | None = None) -> int | None:
+        """The newest committed version, or the newest one below a given version."""
         try:
             marks = self.spark.read.json(f"{self.path}/_commits")
         except AnalysisException:
-            return []
+            return None
         if "batch" not in marks.columns:
-            return []
-        return sorted(r.batch for r in marks.select("batch").distinct().collect())
+            return None
+        if below is not None:
+            marks = marks.where(F.col("batch") < below)
+        return marks.agg(F.max("batch")).first()[0]
 
     def version_before(self, batch_id: int) -> int | None:
         """Newest committed version older than ``batch_id`` (the base a replayed batch builds on)."""
-        older = [b for b in self._commits() if b < batch_id]
-        return older[-1] if older else None
+        return self._newest(batch_id)
 
     def read_version(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/v={version}")
@@ -48,7 +50,7 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The newest committed version."""
-        done = self._commits()
-        if not done:
+        newest = self._newest()
+        if newest is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.read_version(done[-1])
+        return self.read_version(newest)

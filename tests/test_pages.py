@@ -16,7 +16,7 @@ import pytest
 
 from pitchside.plans import crawl
 from pitchside.sources import pages
-from pitchside.sources.html import scan
+from pitchside.sources.html import PageScanner, scan, table_grid
 from pitchside.sources.tables import SCHEMAS
 
 ROOT = "https://stats.example.test"
@@ -192,3 +192,16 @@ def test_missing_pages_with_last_status(spark, store):
 def test_upcoming_fixtures(spark, store):
     got = [tuple(r) for r in crawl.upcoming_fixtures(spark, store).collect()]
     assert got == [(9, 2025, "Port Vale", dt.date(2024, 8, 24), "12:30", "Away", "Lost City")]
+
+
+def test_unknown_marked_section_is_a_comment():
+    page = "<a href=1>x</a><![foo[ bar ]]><a href=2>y</a>"
+    assert [a["href"] for a in scan(page, ())["anchors"]] == ["1", "2"]
+
+
+def test_hidden_parts_of_a_table_are_left_out():
+    page = ("<table><tr><th>Kind</th></tr><tr><td>a<span style='display:none'>no</span></td></tr>"
+            "<tbody style='display:none'><tr><td>no</td></tr></tbody><tbody><tr><td>b</td></tr></tbody></table>")
+    scanner = PageScanner()
+    scanner.feed(page)
+    assert table_grid(scanner.tables[0]) == (["Kind"], [["a"], ["b"]])
