@@ -65,6 +65,10 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
     """All signatures of each set, and the set that each belongs to."""
     sizes = np.diff(first)
     starts, bound = np.array(limits).T
+    # Groups for each band: more than k / 2, and twice as many spare ones as will hold fewer than two filled parts.
+    needed = bound // 2 + 2
+    load = np.minimum(np.concatenate([starts[:1], starts[:-1]]) / needed, 100)
+    wanted = np.where(bound == 0, 1, needed + (2 * needed * np.exp(-load) * (3 * np.exp(load / 3) - 2) + 0.5).astype(np.int64))
     own = np.searchsorted(starts, sizes, "right") - 1
     keys, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     hashed = words.mix(elements)
@@ -72,8 +76,7 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
         band, todo, seed = own + up, np.flatnonzero(sizes > 0), 0
         while len(todo):
             k = bound[band[todo]]
-            # A spare group or more for those that stay empty.
-            groups = np.where(k == 0, 1, k // 2 + 2 + k // 40)
+            groups = wanted[band[todo]]
             base = np.concatenate([[0], np.cumsum(groups)])
             count = sizes[todo]
             place = np.repeat(first[todo] - (np.cumsum(count) - count), count) + np.arange(count.sum())
