@@ -19,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.llm import blocks, words
@@ -102,9 +102,39 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
     return np.concatenate(keys), np.concatenate(owner)
 
 
-def _star(members: DataFrame) -> DataFrame:
-    """Each id of a key with the smallest id of that key."""
-    return members.join(members.groupBy("key").agg(F.min("id").alias("a")), "key").select("a", F.col("id").alias("b"), "key")
+def _centres(members: DataFrame) -> DataFrame:
+    """``key``, ``id`` and, as ``centre``, the member of that key that shares the most keys with others."""
+    most = members.groupBy("key").agg(F.max(F.struct("n_keys", (-F.col("id")).alias("first"))).alias("most"))
+    return members.join(most, "key").select("key", "id", (-F.col("most.first")).alias("centre"))
+
+
+def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets that may be similar although one of them is not similar to their centre.
+
+    ``pairs`` has ``centre``, ``id`` and the ``component`` of ``id``. Sets A and B are similar if they differ
+    in at most share * (|A| + |B|) elements, where share is (100 - percent) / (100 + percent). With dA and dB for what sets them apart from their centre, they
+    differ in |dA| + |dB| - 2 |dA & dB|. So dA and dB must share at least half of w(A) + w(B), where
+    w(X) = |dX| - share * |X|. That is more than nothing unless both are similar to the centre. Two sets
+    that share so much also share one of their rarest elements, which is what the join goes by.
+    """
+    share = (100 - percent) / (100 + percent)
+    middle = sets.select(F.col("id").alias("centre"), F.col("n_shingles").alias("n_centre"), F.col("elements").alias("middle"))
+    off = F.concat(F.array_except("elements", "middle"), F.array_except("middle", "elements"))
+    apart = store(pairs.join(sets, "id").join(middle, "centre").withColumn("off", off).select(
+        "centre", "id", "component", "off", F.xxhash64("off").alias("text"), (F.size("off") - share * F.col("n_shingles")).alias("w"),
+        ((100 + percent) * F.size("off") > (100 - percent) * (F.col("n_shingles") + F.col("n_centre"))).alias("outside")), "differences")
+    least = apart.groupBy("centre").agg(F.min("w").alias("least"), F.min(F.when(F.col("outside"), F.col("w"))).alias("least_outside")).where("least_outside is not null")
+    # How many of its rarest elements a set must show to partners outside, and one outside to any. A little more, for rounding.
+    shown = lambda other: F.size("off") - F.ceil((F.col("w") + F.col(other)) / 2 - 1e-6) + 1
+    sized = apart.join(least, "centre").select("centre", "id", "component", "text", "outside", shown("least_outside").alias("few"),
+                                               shown("least").alias("many"), F.explode("off").alias("element"))
+    rare = sized.groupBy("centre", "element").agg(F.count("*").alias("n"))
+    order = Window.partitionBy("centre", "id", "text").orderBy("n", "element")
+    ranked = store(sized.join(rare, ["centre", "element"]).withColumn("rank", F.row_number().over(order)).where(
+        "n > 1 and (rank <= few or outside and rank <= many)"), "rarest")
+    one = ranked.where("rank <= few").select("centre", "element", "id", "component")
+    other = ranked.where("outside and rank <= many").select("centre", "element", F.col("id").alias("other"), F.col("component").alias("there"))
+    return one.join(other, ["centre", "element"]).where("component <> there").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, percent: int = 90,
@@ -166,7 +196,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     asked = blocks.repeated_keys(blocks.each_block(dealt, ask, blocks.COUNTED))
     table = store(blocks.each_block_with(dealt, asked, describe, "id bigint, n_shingles bigint, same bigint, keys array<bigint>, elements array<bigint>"), "sets")
     sets = table.where("elements is not null").select("id", "n_shingles", "elements")
-    members = table.where("keys is not null").select("id", F.explode("keys").alias("key"))
+    members = table.where("keys is not null").select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the candidate pairs (a, b) that are similar enough."""
@@ -179,29 +209,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         common = F.size(F.array_intersect("set_a", "set_b"))
         return sized.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
-    # A group of near copies shares many keys. Comparing all with the first of each key links
-    # most of it without all its pairs. Only what is then still apart is compared further.
-    links = store(linked(_star(members).where("a <> b").select("a", "b")), "links")
+    # A group of near copies shares many keys. Comparing all with one centre of each key links most
+    # of it without all its pairs. For keys that still join different groups, what sets their members
+    # apart from the centre tells which of them may be similar to one another.
+    stars = store(_centres(members).where("id <> centre"), "stars")
+    links = store(linked(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))), "links")
     groups = components(links)
-    for last in (False, False, True):
-        members = members.join(groups.select("id", "component"), "id", "left").select("id", "key", F.coalesce("component", "id").alias("component"))
-        parted = members.groupBy("key").agg(F.min("id").alias("done"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = store(members.join(parted.select("key", "done"), "key").where("id <> done"), "members")
-        left = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = members.join(left.select("key"), "key", "left_semi")
-        if members.isEmpty():
-            break
-        if last:
-            other = members.select("key", F.col("id").alias("b"), F.col("component").alias("there"))
-            pairs = members.join(other, "key").where("id < b and component <> there").select(F.col("id").alias("a"), "b")
-        else:
-            first = members.groupBy("key").agg(F.min(F.struct("id", "component")).alias("first"))
-            pairs = members.join(first, "key").where("component <> first.component").select(F.col("first.id").alias("a"), F.col("id").alias("b"))
-        more = store(linked(pairs), "links")
-        members = members.select("id", "key")
-        if not more.isEmpty():
-            links = links.union(more)
-            groups = components(links)
+    named = stars.join(groups.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parted = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = named.join(parted, "key", "left_semi").select("centre", "id", "component").distinct()
+    more = store(linked(_off_centre_pairs(apart, sets, percent)), "links")
+    if not more.isEmpty():
+        groups = components(links.union(more))
     return table.join(groups.select(F.col("id").alias("same"), "component"), "same", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "same").alias("component_id"))
 

@@ -114,6 +114,28 @@ def test_similar_sets_share_a_group(docs, rows, shingle, percent):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("shingle, percent", [(3, 90), (5, 80)])
+def test_links_among_copies_that_differ_from_their_centre(spark, shingle, percent):
+    """Many edited copies of one text, most of them not similar enough to the others."""
+    draw = random.Random(3)
+    base, sets = [str(i) for i in range(150)], {}
+    for i in range(300):
+        text = list(base) if i % 3 or not i else sets[i - 3][0][:]
+        for at in draw.sample(range(150), draw.randrange(1, 9)):
+            text[at: at + 1] = draw.choice([[], [f"new{draw.randrange(400)}"], ["both", "new"]])
+        sets[i] = (text, set(zip(*(text[k:] for k in range(shingle)))))
+    group = {i: i for i in sets}
+    for i, (_, a) in sets.items():
+        for j in range(i):
+            if 100 * len(a & sets[j][1]) >= percent * len(a | sets[j][1]):
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, (t, _) in sets.items()], "doc_id long, text string")
+    got = set_join.similar_groups(docs, shingle=shingle, percent=percent, block_bytes=20000)
+    assert 1 < len(set(group.values())) < 300
+    assert {r.doc_id: r.component_id for r in got.collect()} == group
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     assert {r.id: r.component for r in components(links).collect()} == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
