@@ -6,9 +6,10 @@ latest ``scraped_at``, then the larger ``row_index``.  The choice is an
 aggregation, not a window, so it combines map-side before the shuffle:
 a key repeated millions of times still sends one row per map task.
 
-The pick reads whole rows on purpose: two collections can agree on
-``scraped_at`` and ``row_index`` yet differ elsewhere, and only comparing
-every column makes every job choose the same version of such a row.
+A job names the columns it needs, and only those are read and shuffled.
+Two collections can agree on ``scraped_at`` and ``row_index`` yet differ
+elsewhere. The needed columns then decide, in table order, greatest first,
+so the values of a chosen row always come from one stored row.
 """
 
 from __future__ import annotations
@@ -34,9 +35,15 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return out.select(*key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-def current_rows(match_log: DataFrame) -> DataFrame:
-    """Current version of every ``(league_id, team, date, comp)`` match row."""
-    return latest_per_key(match_log, MATCH_KEY, ["scraped_at", "row_index"])
+def current_rows(match_log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current version of every ``(league_id, team, date, comp)`` match row.
+
+    The result has the key, ``scraped_at``, ``row_index`` and ``columns``, or every column if None.
+    """
+    order = ["scraped_at", "row_index"]
+    if columns is not None:
+        match_log = match_log.select(*[c for c in match_log.columns if c in {*MATCH_KEY, *order, *columns}])
+    return latest_per_key(match_log, MATCH_KEY, order)
 
 
 def in_own_league(rows: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -50,11 +57,11 @@ def in_own_league(rows: DataFrame, leagues: DataFrame) -> DataFrame:
     return rows.join(names, ["league_id", "comp"], "left_semi")
 
 
-def league_rows(match_log: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Current versions of league matches.
+def league_rows(match_log: DataFrame, leagues: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current versions of league matches, with ``columns`` as in :func:`current_rows`.
 
     The league filter runs before the versioning shuffle: ``comp`` is part
     of the version key, so filtering first gives the same rows and shuffles
     only league matches.
     """
-    return current_rows(in_own_league(match_log, leagues))
+    return current_rows(in_own_league(match_log, leagues), columns)

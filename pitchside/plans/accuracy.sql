@@ -2,7 +2,7 @@ WITH cur AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (
             PARTITION BY league_id, team, date, comp ORDER BY scraped_at DESC, row_index DESC,
-                time DESC NULLS LAST, round DESC NULLS LAST, day DESC NULLS LAST, venue DESC NULLS LAST, result DESC NULLS LAST, gf DESC NULLS LAST, ga DESC NULLS LAST, opponent DESC NULLS LAST, xg DESC NULLS LAST, xga DESC NULLS LAST, poss DESC NULLS LAST, attendance DESC NULLS LAST, captain DESC NULLS LAST, formation DESC NULLS LAST, referee DESC NULLS LAST, match_report DESC NULLS LAST, notes DESC NULLS LAST, sh DESC NULLS LAST, sot DESC NULLS LAST, dist DESC NULLS LAST, fk DESC NULLS LAST, pk DESC NULLS LAST, pkatt DESC NULLS LAST, season DESC NULLS LAST) AS rn
+                result DESC NULLS LAST, gf DESC NULLS LAST, ga DESC NULLS LAST, sh DESC NULLS LAST, sot DESC NULLS LAST, dist DESC NULLS LAST, fk DESC NULLS LAST, pk DESC NULLS LAST, pkatt DESC NULLS LAST) AS rn
         FROM match_log) WHERE rn = 1
 ), lg AS (
     SELECT c.* FROM cur c JOIN leagues l ON c.league_id = l.league_id AND c.comp = l.league_name

@@ -20,14 +20,14 @@ from pitchside.sources.tables import STATS, Tables
 RESULTS = ["W", "D", "L"]
 
 
-def _league(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _league(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return league_rows(t.match_log, t.leagues)
+    return league_rows(t.match_log, t.leagues, columns)
 
 
 def team_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League results per team-season: played, wins, draws, losses and goals."""
-    rows = _league(spark, tables_dir)
+    rows = _league(spark, tables_dir, ["season", "result", "gf", "ga"])
     res = F.col("result")
     return rows.groupBy("league_id", "season", "team").agg(
         F.count_if(res.isin(RESULTS)).alias("played"),
@@ -40,7 +40,7 @@ def team_season_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of home wins, draws and losses per league-season."""
-    rows = _league(spark, tables_dir).where((F.col("venue") == "Home") & F.col("result").isin(RESULTS))
+    rows = _league(spark, tables_dir, ["season", "venue", "result"]).where((F.col("venue") == "Home") & F.col("result").isin(RESULTS))
     agg = rows.groupBy("league_id", "season").agg(
         F.count("*").alias("n"),
         F.count_if(F.col("result") == "W").alias("w"),
@@ -54,7 +54,7 @@ def home_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shooting_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goals per shot and per shot on target for each team-season's league matches."""
-    rows = _league(spark, tables_dir).select(
+    rows = _league(spark, tables_dir, ["season", "gf", "sh", "sot"]).select(
         "league_id", "season", "team",
         drop_nan("gf").alias("gf"), drop_nan("sh").alias("sh"), drop_nan("sot").alias("sot"))
     rows = rows.dropna(subset=["gf", "sh", "sot"])
@@ -74,7 +74,7 @@ def current_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     each map task before the shuffle (a per-group limit), so a team with a
     long history moves only three rows.
     """
-    rows = _league(spark, tables_dir)
+    rows = _league(spark, tables_dir, STATS)
     w = Window.partitionBy("league_id", "team").orderBy(F.col("date").desc())
     last3 = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 3)
     aggs = [F.count("*").alias("_n"), F.max("date").alias("last_date")]
@@ -87,7 +87,7 @@ def current_team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alias_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teams whose mapped name never appears as an opponent in their league."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["opponent"])
     teams = rows.groupBy("league_id", "team").agg(F.count("*").alias("n_rows"))
     aliases = alias_table(t.team_aliases).select("league_id", "team", "alias")
     teams = teams.join(aliases, ["league_id", "team"], "left").select(
@@ -127,12 +127,12 @@ def _codes_with_counts(rows: DataFrame, col: str) -> DataFrame:
 
 def venue_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted-order codes of the venue values of league matches."""
-    return _codes_with_counts(_league(spark, tables_dir), "venue")
+    return _codes_with_counts(_league(spark, tables_dir, ["venue"]), "venue")
 
 
 def opponent_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted-order codes of the opponent names of league matches."""
-    return _codes_with_counts(_league(spark, tables_dir), "opponent")
+    return _codes_with_counts(_league(spark, tables_dir, ["opponent"]), "opponent")
 
 
 def kickoff_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,7 +178,7 @@ def with_schedule_features(rows: DataFrame, code_rows: DataFrame) -> DataFrame:
 
 def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model-ready league match table with the four schedule features."""
-    rows = _league(spark, tables_dir)
+    rows = _league(spark, tables_dir, ["time", "venue", "result", "opponent", "season"])
     feats = with_schedule_features(rows, rows)
     return feats.select("league_id", "team", "season", parse_date("date").alias("date"),
                         "opponent", "venue", "result", "target", "venue_code", "opp_code",
@@ -187,7 +187,7 @@ def match_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def league_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current league-competition rows of each team, values as stored."""
-    rows = _league(spark, tables_dir)
+    rows = _league(spark, tables_dir, ["time", "round", "venue", "result", "gf", "ga", "opponent", "season"])
     return rows.select("row_index", "date", "time", "comp", "round", "venue", "result",
                        "opponent", "gf", "ga", "season", "team", "league_id", "scraped_at")
 
@@ -203,14 +203,14 @@ def split_column(date: str = "date", cutoff: str = "2022-01-01", cutoff_to_test:
 def time_split(spark: SparkSession, tables_dir: str, cutoff: str = "2022-01-01",
                cutoff_to_test: bool = False) -> DataFrame:
     """League rows assigned to training or testing by a date cutoff."""
-    rows = _league(spark, tables_dir).withColumn("date", parse_date("date")).where(F.col("date").isNotNull())
+    rows = _league(spark, tables_dir, []).withColumn("date", parse_date("date")).where(F.col("date").isNotNull())
     return rows.select("league_id", "team", "date",
                        split_column("date", cutoff, cutoff_to_test).alias("split"))
 
 
 def result_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current rows whose result letter contradicts the goals, with no shoot-out note."""
-    rows = current_rows(Tables(spark, tables_dir).match_log)
+    rows = current_rows(Tables(spark, tables_dir).match_log, ["result", "gf", "ga", "notes"])
     gf, ga, res = F.col("gf"), F.col("ga"), F.col("result")
     expected = F.when(gf > ga, "W").when(gf == ga, "D").otherwise("L")
     shootout = F.coalesce(F.lower("notes").contains("penalties"), F.lit(False))
@@ -221,7 +221,7 @@ def result_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_row_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids 0..n-1 of league rows in (league_id, team, date) order."""
-    rows = _league(spark, tables_dir).select("league_id", "team", "date")
+    rows = _league(spark, tables_dir, []).select("league_id", "team", "date")
     return dense_index(rows, ["league_id", "team", "date"], "row_id")
 
 
@@ -235,17 +235,17 @@ def value_counts(df: DataFrame, cols: list[str], keep_null: bool = False) -> Dat
 
 def team_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows per (league, team), most frequent first."""
-    return value_counts(_league(spark, tables_dir), ["league_id", "team"])
+    return value_counts(_league(spark, tables_dir, []), ["league_id", "team"])
 
 
 def round_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows per round label, most frequent first; null rounds left out."""
-    return value_counts(_league(spark, tables_dir), ["round"])
+    return value_counts(_league(spark, tables_dir, ["round"]), ["round"])
 
 
 def comp_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current archive rows per competition, most frequent first."""
-    return value_counts(current_rows(Tables(spark, tables_dir).match_log), ["comp"])
+    return value_counts(current_rows(Tables(spark, tables_dir).match_log, []), ["comp"])
 
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,7 +268,7 @@ def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows per team-season against the double round robin's count."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["season"])
     counts = rows.groupBy("league_id", "season", "team").agg(F.count("*").alias("n_rows"))
     out = counts.join(t.leagues.select("league_id", "n_teams"), "league_id", "left")
     expected = (F.lit(2) * (F.col("n_teams") - 1)).cast("long")
@@ -283,7 +283,7 @@ def league_season_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     over one row per league), not from a cross join.
     """
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["season"])
     per_season = rows.groupBy("league_id", "season").agg(
         F.count_distinct("team").alias("teams_present"), F.count("*").alias("rows_present"))
     ranges = per_season.groupBy("league_id").agg(F.min("season").alias("lo"), F.max("season").alias("hi"))
@@ -307,7 +307,7 @@ def approx_team_season_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_stat_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles of shots and shot distance per league (rank error under 0.01%)."""
-    rows = _league(spark, tables_dir).select("league_id", drop_nan("sh").alias("sh"),
+    rows = _league(spark, tables_dir, ["sh", "dist"]).select("league_id", drop_nan("sh").alias("sh"),
                                               drop_nan("dist").alias("dist"))
     long = rows.unpivot("league_id", ["sh", "dist"], "stat", "value").where(F.col("value").isNotNull())
     q = long.groupBy("league_id", "stat").agg(

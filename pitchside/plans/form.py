@@ -38,14 +38,14 @@ def form_rows(league: DataFrame, split_hot_groups: bool = False) -> DataFrame:
 def trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every league row with its trailing means; none dropped."""
     t = Tables(spark, tables_dir)
-    rows = form_rows(league_rows(t.match_log, t.leagues))
+    rows = form_rows(league_rows(t.match_log, t.leagues, STATS))
     return rows.select("league_id", "team", "date", *ROLLING)
 
 
 def recent_form_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with a full three-match window, with label and trailing means."""
     t = Tables(spark, tables_dir)
-    rows = complete_windows(form_rows(league_rows(t.match_log, t.leagues)), STATS)
+    rows = complete_windows(form_rows(league_rows(t.match_log, t.leagues, ["season", "opponent", "venue", "result", *STATS])), STATS)
     return rows.select("league_id", "team", "season", parse_date("date").alias("date"), "opponent",
                        "venue", "result", win_label("result").alias("target"), *STATS, *ROLLING)
 
@@ -62,7 +62,7 @@ def stand_in_scores(league: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return stand_in_scores(league_rows(t.match_log, t.leagues))
+    return stand_in_scores(league_rows(t.match_log, t.leagues, ["result", *STATS]))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agreed_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the backed side fared where one side is predicted to win and the other not."""
     t = Tables(spark, tables_dir)
-    scored = stand_in_scores(league_rows(t.match_log, t.leagues))
+    scored = stand_in_scores(league_rows(t.match_log, t.leagues, ["opponent", "result", *STATS]))
     pairs = pair_rows(scored, t.team_aliases, ["team", "actual", "predicted"], ["team", "predicted"])
     return metrics.agreed_picks(pairs)
 
@@ -91,7 +91,7 @@ def agreed_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each league row beside the row in which its opponent reports the same game."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["opponent", "result"])
     cols = ["team", "opponent", "result"]
     pairs = pair_rows(rows, t.team_aliases, cols, cols)
     return pairs.select("league_id", "date", "team_x", "opponent_x", "result_x",
@@ -101,7 +101,7 @@ def pair_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per league game, home side first."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["opponent", "venue", "gf", "result"])
     pairs = pair_rows(rows, t.team_aliases, ["team", "venue", "gf", "result"], ["team", "gf"])
     home = pairs.where(F.col("venue_x") == "Home")
     return home.select("league_id", "date", F.col("team_x").alias("home_team"),
@@ -112,7 +112,7 @@ def game_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def side_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paired league rows that disagree on score, result or venue (first rule broken)."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["opponent", "gf", "ga", "result", "venue"])
     cols = ["team", "gf", "ga", "result", "venue"]
     p = pair_rows(rows, t.team_aliases, cols, cols)
     score_bad = (~F.col("gf_x").eqNullSafe(F.col("ga_y"))) | (~F.col("ga_x").eqNullSafe(F.col("gf_y")))
