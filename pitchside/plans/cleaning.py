@@ -10,6 +10,7 @@ from pitchside.functions.columns import finite, parse_date
 from pitchside.operators.versions import current_rows
 from pitchside.session import fresh_path, shared_dir
 from pitchside.sources.tables import MATCH_FIELDS, Tables
+from pitchside.streaming.versioned import VersionedTable
 
 NON_NEGATIVE = ["gf", "ga", "sh", "sot", "fk", "pk", "pkatt"]
 
@@ -36,21 +37,17 @@ def classify(rows: DataFrame) -> DataFrame:
     return cleaned.withColumn("reason", reason).withColumn("date", F.col("_date")).drop("_date")
 
 
-def load_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict:
-    """Write the clean table and the quarantine under ``out_dir``; return their paths.
+def load_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the clean table and the quarantine under ``out_dir`` (a new folder if None) and return both.
 
-    Both are full overwrites of a deterministic result, so rerunning after
-    a stop replaces partial output with the same rows.
+    Each takes the place of an earlier one there once it is complete, so a stopped run can be repeated.
     """
-    out = (out_dir or fresh_path(spark, "archive")).rstrip("/")
-    rows = classify(current_rows(Tables(spark, tables_dir).match_log))
+    out = out_dir or fresh_path(spark, "archive")
     shared_dir(spark)
-    rows = rows.checkpoint()
+    rows = classify(current_rows(Tables(spark, tables_dir).match_log)).checkpoint()
     names = [n for n, _ in MATCH_FIELDS]
-    rows.where(F.col("reason").isNull()).select(*names).write.mode("overwrite").parquet(f"{out}/clean")
-    rows.where(F.col("reason").isNotNull()).select(*names, "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    return {"clean": f"{out}/clean", "quarantine": f"{out}/quarantine"}
+    rejected = VersionedTable(spark, f"{out}/quarantine").replace(rows.where("reason is not null").select(*names, "reason"))
+    return VersionedTable(spark, f"{out}/clean").replace(rows.where("reason is null").select(*names)), rejected
 
 
 def load_match_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,5 +55,5 @@ def load_match_archive(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     Invalid rows are written to the quarantine table beside the clean one.
     """
-    paths = load_archive(spark, tables_dir, out_dir)
-    return spark.read.parquet(paths["clean"])
+    clean, _ = load_archive(spark, tables_dir, out_dir)
+    return clean

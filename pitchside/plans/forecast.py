@@ -78,7 +78,7 @@ def score(model: RandomForestClassificationModel, rows: DataFrame, predictors: l
 def schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with schedule features and a kick-off hour, dated."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result"])
     feats = with_schedule_features(rows, rows).withColumn("match_date", parse_date("date"))
     return feats.where(F.col("hour").isNotNull() & F.col("match_date").isNotNull())
 
@@ -86,7 +86,7 @@ def schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def form_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with schedule features and all eight trailing means, dated."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result", *STATS])
     formed = complete_windows(form_rows(rows), STATS)
     feats = with_schedule_features(formed, rows).withColumn("match_date", parse_date("date"))
     return feats.where(F.col("hour").isNotNull() & F.col("match_date").isNotNull())
@@ -121,20 +121,29 @@ def forecast_calibration(spark: SparkSession, tables_dir: str, cutoff: str = CUT
     return metrics.calibration(scored, bins)
 
 
-def baseline_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Predicted and actual win of each test-period league match (schedule features)."""
-    _, scored = holdout(schedule_rows(spark, tables_dir), SCHEDULE, cutoff)
-    return scored.select("league_id", "team", F.col("match_date").alias("date"), "actual", "predicted")
+def _reported(predictions: DataFrame, reports: dict, out_dir: str | None) -> DataFrame:
+    """Write ``predictions`` and, computed from what was written, each report (a function of them) beside
+    them, in ``out_dir`` (which must not hold them yet; a new folder if None). Returns the predictions read back."""
+    spark = predictions.sparkSession
+    out = out_dir or fresh_path(spark, "forecast")
+    predictions.write.parquet(f"{out}/predictions")
+    written = spark.read.parquet(f"{out}/predictions")
+    for name, report in reports.items():
+        report(written).write.parquet(f"{out}/{name}")
+    return written
+
 
+def baseline_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, out_dir: str | None = None,
+                      **params) -> DataFrame:
+    """Predicted and actual win of each test-period league match (schedule features).
 
-def baseline_report(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> dict:
-    """Accuracy, precision and the 2x2 confusion counts of the baseline forecast."""
-    scored = baseline_forecast(spark, tables_dir, cutoff).checkpoint()
-    return {
-        "accuracy": metrics.accuracy(scored).first().asDict(),
-        "precision": metrics.precision(scored).first().asDict(),
-        "confusion": [r.asDict() for r in metrics.confusion_matrix(scored).collect()],
-    }
+    Their ``accuracy``, ``precision`` and ``confusion_matrix`` are written beside the ``predictions`` in
+    ``out_dir``. ``params`` go to :func:`forest`, such as ``max_depth``.
+    """
+    _, scored = holdout(schedule_rows(spark, tables_dir), SCHEDULE, cutoff, **params)
+    rows = scored.select("league_id", "team", F.col("match_date").alias("date"), "actual", "predicted")
+    return _reported(rows, {"accuracy": metrics.accuracy, "precision": metrics.precision,
+                            "confusion_matrix": metrics.confusion_matrix}, out_dir)
 
 
 def holdout_evaluate(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
@@ -151,26 +160,25 @@ def holdout_evaluate(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF)
                       .alias("precision"))
 
 
-def form_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Recent-form predictions of both sides of each test-period game, side by side."""
-    t = Tables(spark, tables_dir)
-    _, scored = holdout(form_feature_rows(spark, tables_dir), FORM, cutoff)
-    scored = scored.checkpoint()
-    pairs = pair_sides(scored.withColumn("date", F.col("match_date")), t.team_aliases,
-                       ["team", "opponent", "result", "actual", "predicted"],
-                       ["team", "result", "actual", "predicted"])
-    return pairs.select("league_id", "date", "team_x", "opponent_x", "result_x", "actual_x",
-                        "predicted_x", "team_y", "result_y", "actual_y", "predicted_y")
+def form_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, out_dir: str | None = None,
+                  **params) -> DataFrame:
+    """Recent-form predictions of both sides of each test-period game, side by side.
 
+    The ``predictions`` of all test rows are written to ``out_dir`` with their ``precision`` and, as
+    ``agreed_picks``, how the backed side fared where only one is backed. ``params`` go to :func:`forest`.
+    """
+    aliases = Tables(spark, tables_dir).team_aliases
+    _, scored = holdout(form_feature_rows(spark, tables_dir), FORM, cutoff, **params)
 
-def form_report(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> dict:
-    """Precision of all form predictions and outcome counts of one-sided picks."""
-    t = Tables(spark, tables_dir)
-    _, scored = holdout(form_feature_rows(spark, tables_dir), FORM, cutoff)
-    scored = scored.checkpoint()
-    pairs = pair_sides(scored, t.team_aliases, ["team", "actual", "predicted"], ["team", "predicted"])
-    return {"precision": metrics.precision(scored).first().asDict(),
-            "agreed_picks": [r.asDict() for r in metrics.agreed_picks(pairs).collect()]}
+    def paired(rows: DataFrame) -> DataFrame:
+        return pair_sides(rows, aliases, ["team", "opponent", "result", "actual", "predicted"],
+                          ["team", "result", "actual", "predicted"])
+
+    rows = scored.select("league_id", F.col("match_date").alias("date"), "team", "opponent", "result", "actual", "predicted")
+    written = _reported(rows, {"precision": metrics.precision,
+                               "agreed_picks": lambda r: metrics.agreed_picks(paired(r))}, out_dir)
+    return paired(written).select("league_id", "date", "team_x", "opponent_x", "result_x", "actual_x",
+                                  "predicted_x", "team_y", "result_y", "actual_y", "predicted_y")
 
 
 def fit_forest(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, model_path: str | None = None) -> DataFrame:
@@ -178,13 +186,13 @@ def fit_forest(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, model
 
     Returns one row per predictor with its importance, the number of
     training rows and where the model was saved (the shared folder unless a
-    path is given); load it with ``RandomForestClassificationModel.load``.
+    new path is given); load it with ``RandomForestClassificationModel.load``.
     """
     rows = schedule_rows(spark, tables_dir).withColumn("split", split_column("match_date", cutoff))
     train = rows.where(F.col("split") == "train").checkpoint()
     model = fit(train, SCHEDULE, ["league_id", "team", "date"])
     path = model_path or fresh_path(spark, "forest")
-    model.write().overwrite().save(path)
+    model.save(path)
     n_train = train.count()
     imp = model.featureImportances.toArray().tolist()
     return spark.createDataFrame(
@@ -193,16 +201,17 @@ def fit_forest(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, model
 
 
 def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 4, out_dir: str | None = None) -> DataFrame:
     """One recent-form forest per league, each scoring its own league's test rows.
 
     Codes are numbered within each league.  Leagues are fitted as
     independent Spark jobs submitted from a small thread pool, so several
     fits share the cluster at once.  A league without training rows, or
     with one class only, predicts its training majority (0 if none).
+    The ``precision`` of each league is written beside the ``predictions`` in ``out_dir``.
     """
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues)
+    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result", *STATS])
     formed = complete_windows(form_rows(rows), STATS)
     codes = {}
     for c in ("venue", "opponent"):
@@ -249,7 +258,7 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _reported(out, {"precision": lambda rows: metrics.precision(rows, ["league_id"])}, out_dir)
 
 
 def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
@@ -260,7 +269,7 @@ def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataF
     scored rows together, so both sides of the model share one dictionary.
     """
     t = Tables(spark, tables_dir)
-    train = league_rows(t.match_log, t.leagues).select(
+    train = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result"]).select(
         "league_id", "team", "date", "time", "venue", "opponent", "result")
     upcoming = upcoming_fixtures(spark, tables_dir, n).withColumn("date", F.col("date").cast("string"))
     code_rows = train.select("venue", "opponent").unionByName(upcoming.select("venue", "opponent"))

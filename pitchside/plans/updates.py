@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pitchside.functions.columns import parse_date
 from pitchside.operators.versions import latest_per_key
+from pitchside.session import fresh_path
 from pitchside.sources.tables import MATCH_COLUMNS, MATCH_KEY, Tables
+from pitchside.streaming.versioned import VersionedTable
 
 DAY_MICROS = 86_400_000_000
 
@@ -47,10 +49,15 @@ def merge_versions(archive: DataFrame, updates: DataFrame) -> DataFrame:
     return best.select(*MATCH_COLUMNS)
 
 
-def upsert_match_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive with the update feed merged in: newest version per match row."""
+def upsert_match_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The archive with the update feed merged in: newest version per match row.
+
+    The merged archive is written to ``out_dir`` (a new folder if None) and returned read back. It takes
+    the place of an earlier one there in a single step, once all of it is written.
+    """
     t = Tables(spark, tables_dir)
-    return merge_versions(t.match_log, t.match_updates)
+    merged = merge_versions(t.match_log, t.match_updates)
+    return VersionedTable(spark, out_dir or fresh_path(spark, "match-archive")).replace(merged)
 
 
 def lag_days(date: str = "date", scraped_at: str = "scraped_at"):

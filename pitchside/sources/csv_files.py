@@ -38,9 +38,9 @@ _EMPTY_MARK = "\ue000\ue001"
 
 
 def write_match_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header, replacing earlier output at ``path``."""
+    """Write ``df`` as a CSV folder with a header. ``path`` must not exist yet."""
     opts = {k: v for k, v in _EXACT.items() if v is not None}
-    df.write.mode("overwrite").options(**opts).csv(path)
+    df.write.options(**opts).csv(path)
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

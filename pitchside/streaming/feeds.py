@@ -99,8 +99,7 @@ def form_batch(spark: SparkSession, archive: DataFrame, leagues: DataFrame,
             .withColumn("_src", F.lit(1))
         merged = latest_per_key(base.unionByName(upd), MATCH_KEY,
                                 ["scraped_at", "_src", "update_id", "row_index"])
-        versions.commit(merged, batch_id)
-        merged = versions.read_version(batch_id)
+        merged = versions.commit(merged, batch_id)
         touched = upd.select("league_id", "team").distinct()
         old = features.base_for(batch_id)
         if old is None:
@@ -134,7 +133,7 @@ def is_late(date: str = "date", scraped_at: str = "scraped_at", days: int = LATE
 def daily_batch(counts: VersionedTable, late_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_late", is_late())
-        rows.where("_late").drop("_late").write.mode("overwrite").parquet(f"{late_path}/batch={batch_id}")
+        rows.where("_late").drop("_late").write.mode("append").parquet(late_path)
         r = F.col("result")
         inc = rows.where(~F.col("_late")).groupBy("league_id", "date").agg(
             F.count_if(r == "W").alias("wins"), F.count_if(r == "D").alias("draws"),
@@ -148,6 +147,12 @@ def daily_batch(counts: VersionedTable, late_path: str):
     return apply
 
 
+def late_updates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows that arrived too late for the daily results kept in ``out_dir``. A batch that was
+    replayed after a stop may have stored its rows twice; each message is returned once."""
+    return spark.read.parquet(f"{out_dir}/late").dropDuplicates(["update_id"])
+
+
 def stream_daily_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Results per league and match day from the update stream; late rows go to their own table.
 

@@ -1,15 +1,17 @@
-"""A table written one whole version per micro-batch, with commit markers.
-
-Each micro-batch writes its result to a new folder ``v=<batch_id>`` and
-then a small marker under ``_commits``.  Readers take the newest version
-that has a marker, so they never see a half-written batch.  A batch that is
-replayed after a stop rewrites the same folder from the same input (the
-stream's checkpoint replays it with the same id), so a restart neither
-loses nor repeats rows.
+"""A table that is replaced as a whole, one version at a time, with commit markers.
+
+Each version is written to a new folder, then named by a small marker under
+``_commits``.  Readers take the newest version that has a marker, so they never
+see a half-written one, and a run that stops before its marker changes nothing.
+A stream's batch that is replayed after a stop builds on the version before it
+again, so a restart neither loses nor repeats rows.  Older versions stay until
+whoever owns the folder removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -20,37 +22,41 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _newest(self, below: int | None = None) -> int | None:
-        """The newest committed version, or the newest one below a given version."""
+    def _newest(self, below: int | None = None) -> tuple[int, str] | None:
+        """Number and folder of the newest committed version, or of the newest one below a number."""
         try:
-            marks = self.spark.read.json(f"{self.path}/_commits")
+            marks = self.spark.read.schema("version bigint, folder string").json(f"{self.path}/_commits")
         except AnalysisException:
             return None
-        if "batch" not in marks.columns:
-            return None
         if below is not None:
-            marks = marks.where(F.col("batch") < below)
-        return marks.agg(F.max("batch")).first()[0]
-
-    def version_before(self, batch_id: int) -> int | None:
-        """Newest committed version older than ``batch_id`` (the base a replayed batch builds on)."""
-        return self._newest(batch_id)
-
-    def read_version(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version}")
-
-    def base_for(self, batch_id: int) -> DataFrame | None:
-        v = self.version_before(batch_id)
-        return None if v is None else self.read_version(v)
-
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        mark = self.spark.range(1).select(F.lit(batch_id).alias("id"))
-        mark.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
+            marks = marks.where(F.col("version") < below)
+        newest = marks.agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
+        return newest and tuple(newest)
+
+    def _rows(self, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/{folder}")
+
+    def base_for(self, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version``, which a replayed batch builds on."""
+        newest = self._newest(version)
+        return newest and self._rows(newest[1])
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as that version and return it read back."""
+        folder = f"rows-{version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.path}/{folder}")
+        mark = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+        mark.write.mode("append").json(f"{self.path}/_commits")
+        return self._rows(folder)
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        newest = self._newest()
+        return self.commit(df, newest[0] + 1 if newest else 0)
 
     def read(self) -> DataFrame:
         """The newest committed version."""
         newest = self._newest()
         if newest is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        return self.read_version(newest)
+        return self._rows(newest[1])

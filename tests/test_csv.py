@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from pitchside.sources import csv_files
 from pitchside.sources.tables import MATCH_COLUMNS, SCHEMAS, Tables
@@ -49,7 +50,8 @@ def test_exact_csv_round_trip_of_odd_values(spark):
     df = spark.createDataFrame(rows, SCHEMAS["match_log"])
     path = os.path.join(tempfile.mkdtemp(prefix="pitchside-csv-"), "out")
     csv_files.write_match_csv(df.repartition(3), path)
-    csv_files.write_match_csv(df, path)
+    with pytest.raises(AnalysisException):
+        csv_files.write_match_csv(df, path)
     back = csv_files.read_exact_csv(spark, path, SCHEMAS["match_log"]).collect()
     assert _multiset(tuple(r) for r in back) == _multiset(rows)
 

@@ -11,6 +11,7 @@ import datetime as dt
 import os
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,10 +77,22 @@ def _accuracy(df):
     return r.a, r.n
 
 
-def test_baseline_forecast_learns_home_wins(spark, archive_dir):
-    acc, n = _accuracy(forecast.baseline_forecast(spark, archive_dir))
+def _hits(rows):
+    backed = [r for r in rows if r.predicted == 1]
+    return len(backed), sum(r.actual for r in backed)
+
+
+def test_baseline_forecast_learns_home_wins(spark, archive_dir, tmp_path):
+    out = str(tmp_path / "out")
+    scored = forecast.baseline_forecast(spark, archive_dir, out_dir=out)
+    acc, n = _accuracy(scored)
     assert n > 200
     assert acc >= 0.95
+    rows, (report,) = scored.collect(), spark.read.parquet(f"{out}/precision").collect()
+    assert (report.predicted_pos, report.true_pos) == _hits(rows)
+    assert spark.read.parquet(f"{out}/accuracy").first().accuracy == pytest.approx(acc)
+    cells = {r.actual: (r.predicted_0, r.predicted_1) for r in spark.read.parquet(f"{out}/confusion_matrix").collect()}
+    assert cells == {a: tuple(sum((r.actual, r.predicted) == (a, p) for r in rows) for p in (0, 1)) for a in (0, 1)}
 
 
 def test_predict_matches_probability_and_class_agree(spark, archive_dir):
@@ -99,17 +112,25 @@ def test_holdout_evaluate_sizes_and_precision(spark, archive_dir):
     assert r.precision >= 0.95
 
 
-def test_form_forecast_backs_one_side_per_game(spark, archive_dir):
-    df = forecast.form_forecast(spark, archive_dir)
+def test_form_forecast_backs_one_side_per_game(spark, archive_dir, tmp_path):
+    out = str(tmp_path / "out")
+    df = forecast.form_forecast(spark, archive_dir, out_dir=out)
     n = df.count()
     assert n > 100
     assert df.where(F.col("team_x") == F.col("team_y")).count() == 0
     one_sided = df.where(F.col("predicted_x") != F.col("predicted_y")).count()
     assert one_sided / n >= 0.9
+    picks = Counter(r.actual_x for r in df.collect() if (r.predicted_x, r.predicted_y) == (1, 0))
+    assert {r.actual_x: r.n for r in spark.read.parquet(f"{out}/agreed_picks").collect()} == picks
+    report = spark.read.parquet(f"{out}/precision").first()
+    assert (report.predicted_pos, report.true_pos) == _hits(spark.read.parquet(f"{out}/predictions").collect())
 
 
-def test_per_league_forecast_scores_each_league(spark, archive_dir):
-    df = forecast.per_league_forecast(spark, archive_dir)
+def test_per_league_forecast_scores_each_league(spark, archive_dir, tmp_path):
+    out = str(tmp_path / "out")
+    df = forecast.per_league_forecast(spark, archive_dir, out_dir=out)
+    reports = {r.league_id: (r.predicted_pos, r.true_pos) for r in spark.read.parquet(f"{out}/precision").collect()}
+    assert reports == {i: _hits(df.where(F.col("league_id") == i).collect()) for i in TEAMS}
     for league_id in TEAMS:
         acc, n = _accuracy(df.where(F.col("league_id") == league_id))
         assert n > 100

@@ -18,6 +18,7 @@ from pitchside.plans import crawl
 from pitchside.sources import pages
 from pitchside.sources.html import PageScanner, scan, table_grid
 from pitchside.sources.tables import SCHEMAS
+from pitchside.streaming.versioned import VersionedTable
 
 ROOT = "https://stats.example.test"
 SEASON_URL = f"{ROOT}/en/comps/9/Premier-League-Stats"
@@ -177,6 +178,13 @@ def test_build_match_table_joins_fixtures_and_shooting(spark, store):
     assert r["time"] == "15:00 (16:00)"
 
 
+def test_match_table_is_replaced_by_a_second_run(spark, store, tmp_path):
+    first = crawl.build_match_table(spark, store, out_dir=str(tmp_path)).collect()
+    again = crawl.build_match_table(spark, store, out_dir=str(tmp_path)).collect()
+    assert len(first) == 1 and again == first
+    assert VersionedTable(spark, str(tmp_path)).read().collect() == first
+
+
 def test_crawl_rejects_give_first_reason(spark, store):
     got = sorted(tuple(r) for r in crawl.crawl_rejects(spark, store).collect())
     assert got == sorted([(9, 2024, PREV_URL, "season_page_missing"),
