@@ -103,9 +103,9 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """``key``, ``id`` and, as ``centre``, the member of that key that shares the most keys with others."""
+    """Each ``id`` with the ``centre`` of every key it has: the member that shares the most keys with others."""
     most = members.groupBy("key").agg(F.max(F.struct("n_keys", (-F.col("id")).alias("first"))).alias("most"))
-    return members.join(most, "key").select("key", "id", (-F.col("most.first")).alias("centre"))
+    return members.join(most, "key").select("id", (-F.col("most.first")).alias("centre")).where("id <> centre").distinct()
 
 
 def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -210,14 +210,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return sized.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
     # A group of near copies shares many keys. Comparing all with one centre of each key links most
-    # of it without all its pairs. For keys that still join different groups, what sets their members
-    # apart from the centre tells which of them may be similar to one another.
-    stars = store(_centres(members).where("id <> centre"), "stars")
+    # of it without all its pairs. Where a centre's partners are still in different groups, what sets
+    # them apart from the centre tells which of them may be similar to one another.
+    stars = store(_centres(members), "stars")
     links = store(linked(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))), "links")
     groups = components(links)
     named = stars.join(groups.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parted = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = named.join(parted, "key", "left_semi").select("centre", "id", "component").distinct()
+    parted = named.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = named.join(parted, "centre", "left_semi")
     more = store(linked(_off_centre_pairs(apart, sets, percent)), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
