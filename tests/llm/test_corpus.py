@@ -9,6 +9,7 @@ import string
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pitchside.llm import contamination, html_text, language, language_model, packing, quality, set_join, substrings, token_files, tokens, vectors
 from pitchside.llm.components import components
 
@@ -234,3 +235,16 @@ def test_page_layout():
             "<table><tr><th>name<th>n<tr><td>long one<td>1</table><p hidden>no</p><script>1<2</script>end <")
     assert html_text.visible_text(page) == "A & B\n\none two\n\nthree\nfour\n\n- x\n- y\n  1. z\n\nname      n\nlong one  1\n\nend <"
     assert html_text.visible_text("") == ""
+
+
+def test_pipeline_decides_row_by_row(spark, tmp_path):
+    """Repeated rows, different texts with one id, and rows without an id."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    frame = lambda *rows: spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int").repartition(3)
+    left = lambda stage, *rows: sorted(((r.doc_id or 0, r.text, r.n_chars) for r in stage(spark, frame(*rows), str(tmp_path)).collect()))
+    sized = lambda *rows: sorted((i, t, len(t)) for i, t in rows)
+    assert left(corpus_pipeline.one_of_near_copies, (None, a), (1, a), (1, a), (2, b), (2, c), (None, c)) == sized((1, a), (2, b), (2, c))
+    assert left(corpus_pipeline.without_repeats, (None, f"{a} new"), (1, a), (1, a), (2, b), (2, f"x {c}"), (3, f"{c} y")) == sized(
+        (0, "new"), (1, a), (1, ""), (2, b), (2, f"x {c}"), (3, "y"))
+    spark.createDataFrame([("item", b)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert left(corpus_pipeline.without_benchmarks, (None, b), (None, a), (2, b), (2, c)) == sized((0, a), (2, c))
