@@ -20,11 +20,19 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+#: The end of a tag whose slash belongs to an attribute's value.
+_SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'>]+/>\Z""")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose content is text up to their own end tag, and is not markup.
 RAW = {"script", "style", "textarea", "title", "noembed", "noframes", "iframe", "xmp"}
-NEVER_SHOWN = {"head", "script", "style", "template", "title", "noscript", "noembed", "noframes", "iframe", "datalist", "object", "audio", "video", "canvas", "svg"}
+NEVER_SHOWN = {"script", "style", "template", "title", "noscript", "noembed", "noframes", "iframe", "datalist", "object", "audio", "video", "canvas"}
+#: In a drawing (SVG): elements that are not drawn where they stand, those that hold page content, and those whose text begins on a new line.
+UNDRAWN = {"defs", "symbol", "clippath", "mask", "marker", "pattern", "desc", "metadata"}
+_PAGE_IN_DRAWING, _DRAWN_BLOCKS = {"foreignobject", "desc"}, {"text", "foreignobject"}
+#: Elements that cannot stand in a drawing and so end it.
+ENDS_DRAWING = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "i", "img", "li",
+                "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strong", "strike", "sub", "sup", "table", "tt", "u", "ul", "var"}
 #: Blocks with a blank line around them, and blocks that only begin on a new line.
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure", "hr"}
 BLOCKS = APART | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address", "li", "dt", "dd", "tr", "caption",
@@ -34,7 +42,7 @@ _SECTIONS = {"thead", "tbody", "tfoot"}
 #: What a start tag closes, and the elements beyond which it doesn't look.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select", "datalist"}),
-    "td": (_CELLS, {"tr", "table"}), "th": (_CELLS, {"tr", "table"}), "tr": (_ROWS, {"table"}), "body": ({"head"}, {"html"}),
+    "td": (_CELLS, {"tr", "table"}), "th": (_CELLS, {"tr", "table"}), "tr": (_ROWS, {"table"}),
     **dict.fromkeys(_SECTIONS, (_SECTIONS, {"table"})),
 }
 _CLOSES_P = BLOCKS - {"option", "html", "body", "tr", "thead", "tbody", "tfoot", "caption"}
@@ -70,10 +78,12 @@ class Flow:
 
 
 class Element:
-    __slots__ = ("count", "hidden", "name", "rows")
+    """``drawing``: "svg" in a drawing, "text" in text of one, otherwise empty."""
 
-    def __init__(self, name: str, hidden: bool) -> None:
-        self.name, self.hidden, self.count, self.rows = name, hidden, 0, []
+    __slots__ = ("block", "count", "drawing", "hidden", "name", "rows")
+
+    def __init__(self, name: str, hidden: bool, drawing: str = "", block: bool = False) -> None:
+        self.name, self.hidden, self.drawing, self.block, self.count, self.rows = name, hidden, drawing, block, 0, []
 
 
 def _aligned(rows: list[list[str]]) -> str:
@@ -102,7 +112,7 @@ def visible_text(html: str) -> str:
                 flows[-1].apart(2)
                 flows[-1].add(table, indent(), True)
             flows[-1].apart(2)
-        elif element.name in BLOCKS and not element.hidden:
+        elif element.block and not element.hidden:
             flows[-1].apart(2 if element.name in APART and not (element.name in ("ul", "ol") and indent()) else 1)
 
     def close_to(names: set[str], stops: set[str]) -> None:
@@ -115,7 +125,7 @@ def visible_text(html: str) -> str:
                 return
 
     def show(text: str) -> None:
-        if text and not stack[-1].hidden:
+        if text and not stack[-1].hidden and stack[-1].drawing != "svg":
             flows[-1].add(unescape(text) if "&" in text else text, indent(), any(e.name == "pre" for e in stack))
 
     at, last = 0, html.rfind(">") + 1
@@ -125,22 +135,36 @@ def visible_text(html: str) -> str:
         if not found[2]:
             continue
         name = found[2].lower()
+        if name == "head":
+            # Pages leave out its end. What it holds is hidden by itself, and anything else ends it.
+            continue
         if found[1]:
             close_to({name}, {"td", "th", "table"} if name not in _CELLS | _ROWS | _SECTIONS | {"table"} else {"table"} if name != "table" else set())
             continue
+        if name in ENDS_DRAWING:
+            while stack[-1].drawing:
+                close()
+        if name in _CELLS and all(e.name != "table" for e in stack):
+            continue
         if name in IMPLIED:
             close_to(*IMPLIED[name])
         if name in _CLOSES_P:
-            close_to({"p"}, {"td", "th", "table", "button", "object"})
+            close_to({"p"}, {"td", "th", "table", "button", "object", "foreignobject"})
         given = {a.lower(): b or c or d for a, b, c, d in _ATTRIBUTE.findall(found[3][:-1])} if len(found[3]) > 1 else {}
         hidden = stack[-1].hidden or name in NEVER_SHOWN or "hidden" in given or bool(_HIDING.search(given.get("style", ""))) or name == "dialog" and "open" not in given
+        inside = stack[-1].drawing
+        if inside:
+            hidden |= name in UNDRAWN or given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")
+        if (inside or name == "svg") and found[3].endswith("/>") and not _SLASH_IN_VALUE.search(found[3]):
+            continue
         if name in VOID:
             if name == "br" and not hidden:
                 flows[-1].apart(flows[-1].breaks + 1)
             elif name == "hr" and not hidden:
                 flows[-1].apart(2)
             continue
-        element = Element(name, hidden)
+        drawing = "svg" if name == "svg" else "" if name in _PAGE_IN_DRAWING else name if inside and name == "text" else inside
+        element = Element(name, hidden, drawing, name in BLOCKS or bool(inside) and name in _DRAWN_BLOCKS)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)
@@ -162,7 +186,7 @@ def visible_text(html: str) -> str:
             outer.count += 1
             flows[-1].apart(1)
             flows[-1].mark = indent() + (f"{outer.count}. " if outer.name == "ol" else "- ")
-        elif name in BLOCKS and not hidden:
+        elif element.block and not hidden:
             flows[-1].apart(2 if name in APART and not (name in ("ul", "ol") and any(e.name == "li" for e in stack)) else 1)
         stack.append(element)
     show(html[at:])

@@ -237,6 +237,20 @@ def test_page_layout():
     assert html_text.visible_text("") == ""
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<html><head><title>t</title><style>x</style><p>one<p>two", "one\n\ntwo"),
+    ("<head><meta charset=utf-8>one <b>two</b>", "one two"),
+    ("<head><title>t</title></head><body>one<head>two", "onetwo"),
+    ("<p>one</p><td>two<p>three</p>four", "one\n\ntwo\n\nthree\n\nfour"),
+    ("<div><th>one</th> two</div><table><tr><td>a<td>b</table>", "one two\n\na  b"),
+    ("a<svg><title>t</title><defs><text>no</text></defs> no <g><path d='M0'/><text x=1>one <tspan>two</tspan></text><text>three</text></g></svg>b", "a\none two\nthree\nb"),
+    ("<svg><text display=none>no</text><text/>no<foreignObject><p>one</p></foreignObject></svg>two", "one\n\ntwo"),
+    ("<svg/>one<svg><path><p>two", "one\n\ntwo"),
+])
+def test_pages_keep_text_despite_missing_or_stray_tags(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_pipeline_decides_row_by_row(spark, tmp_path):
     """Repeated rows, different texts with one id, and rows without an id."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
