@@ -9,6 +9,7 @@ per vector, so whole documents are scored at the speed of reading them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from pitchside.llm import blocks, words
 
@@ -43,6 +44,20 @@ def features(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np
         yield (run >> np.uint64(64 - 17)).astype(np.int64), bounds
 
 
+def bucket_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+    """How often each whole text has each of its buckets, compressed, for :func:`train`."""
+    kinds = list(features(texts))
+    for i in range(len(texts)):
+        bucket, count = np.unique(np.concatenate([f[a[i]: a[i + 1]] for f, a in kinds]), return_counts=True)
+        yield zlib.compress(blocks.planes(np.stack([np.diff(bucket, prepend=0), count], 1).astype("<u4").view("<u8").ravel()), 1)
+
+
+def _shares(counts: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of a text and the share of the text that each has."""
+    gap, count = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(8, -1).T.copy().view("<u4").T
+    return np.cumsum(gap, dtype=np.int64), (count / max(1, count.sum())).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     """``weights``: what each bucket's vector adds to the difference between the two classes."""
@@ -60,20 +75,15 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(count, 1) + self.bias, -30, 30)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 8, rate: float = 0.5, seed: int = 1) -> QualityModel:
-    """Fit vectors of ``size`` numbers and the softmax layer over their mean."""
-    kinds = list(features(texts))
+def train(docs: list[bytes], labels: np.ndarray, size: int = 8, epochs: int = 8, rate: float = 0.5, seed: int = 1) -> QualityModel:
+    """Fit vectors of ``size`` numbers and the softmax layer over their mean to the :func:`bucket_counts` of texts."""
     random = np.random.default_rng(seed)
     vectors = random.normal(0, 0.1, (BUCKETS, size)).astype(np.float32)
     layer, bias = random.normal(0, 0.5, (size, 2)).astype(np.float32), np.zeros(2, np.float32)
-    docs = []
-    for i in range(len(texts)):
-        bucket, count = np.unique(np.concatenate([f[a[i]: a[i + 1]] for f, a in kinds]), return_counts=True)
-        docs.append((bucket, (count / max(1, count.sum())).astype(np.float32)))
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in random.permutation(len(docs)):
-            bucket, share = docs[i]
+            bucket, share = _shares(docs[i])
             mean = share @ vectors[bucket]
             out = mean @ layer + bias
             out = np.exp(out - out.max())
@@ -88,17 +98,24 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 8, epochs: int = 8, r
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                sample: int = 1500, sample_chars: int = 8000) -> QualityModel:
-    """Train on at most ``sample`` labelled documents, chosen by a hash of their id, of which
-    texts beyond ``sample_chars`` are cut for training only. Rows without a text, or a label
-    of 0 or 1, are passed over; without any labels every text scores 0.5."""
-    chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+                sample: int = 1500) -> QualityModel:
+    """Train on the whole texts of at most ``sample`` labelled documents, chosen by a hash of their
+    id. Rows without a text, or a label of 0 or 1, are passed over; without any labels every text
+    scores 0.5."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch, "text"):
+                yield pa.RecordBatch.from_arrays([part["id"], part["label"], pa.array(bucket_counts(part["text"]), pa.binary())], names=["id", "label", "counts"])
+
+    chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample)  # bounded, so it is broadcast
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, sample_chars).alias("text")).where("text is not null")
-    rows = texts.join(F.broadcast(chosen), "id").toArrow().sort_by([("id", "ascending"), ("text", "ascending")])
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
+    schema = StructType([texts.schema["id"], texts.schema["label"], StructField("counts", BinaryType())])
+    rows = texts.mapInArrow(count, schema).toArrow().sort_by([("id", "ascending"), ("counts", "ascending")])
     if not len(rows):
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
-    return train(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(int))
+    return train(rows["counts"].to_pylist(), rows["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

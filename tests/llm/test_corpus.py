@@ -215,6 +215,15 @@ def test_quality_and_language_are_learned(spark):
     assert language.fit_language(frame.limit(0)) is None
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    draw = random.Random(8)
+    text = lambda end: " ".join([*draw.choices(["the", "thing", "and"], k=2500), *draw.choices(end, k=1500)])
+    rows = [(i, text(["###", "$$$"] if i % 2 else ["les", "eaux"]), 1 - i % 2) for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(frame, quality.fit_quality(frame.where("doc_id < 60"), frame)).where("doc_id >= 60").collect()
+    assert all(r.score > 0.8 if r.quality else r.score < 0.2 for r in scored)
+
+
 def test_near_vectors_are_linked(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(40, 16))
