@@ -1,12 +1,12 @@
-"""Katz backoff model of word pairs, learned from a corpus and applied to it.
+"""Katz backoff model of word n-grams, learned from a corpus and applied to it.
 
-A pair of words that the training documents hold has its Good-Turing discounted
-share of the first word's count. What the discounts leave is spread over all other
-words in proportion to how frequent they are alone, with a weight for each first word
-that makes all its probabilities sum to one. Words alone are discounted alike, for
-one unknown word.
+An n-gram that the training documents hold has its Good-Turing discounted share of
+the count of the words before its last. What the discounts leave is spread over all
+other words in proportion to their probability after one word less, with a weight for
+each such context that makes all its probabilities sum to one. This goes on down to
+words alone, which are discounted alike, for one unknown word.
 
-Counts and weights live in tables partitioned by the hash of word or pair. No task or
+Counts and weights live in tables partitioned by the hash of the n-gram. No task or
 machine holds a whole table: blocks of documents ask for what they need.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from pitchside.llm import blocks, words
 RELIABLE = 5
 _BEGIN, _END = words.mix(np.array([11, 13], np.uint64))
 _PER_ORDER = RELIABLE + 3
+#: The low bits of a key tell how many words stand before its last.
+_LEVEL = np.uint64(7)
 
 
 def discounts(seen: np.ndarray) -> np.ndarray:
@@ -44,45 +47,61 @@ class Counts:
 
     tokens: int
     distinct: int
-    single: np.ndarray
-    pair: np.ndarray
+    discount: list[np.ndarray]
     unseen: float
     spread: float
 
     @staticmethod
     def of(totals: list[int]) -> Counts:
-        one, two = np.array(totals[:_PER_ORDER], np.float64), np.array(totals[_PER_ORDER:], np.float64)
-        n, single, pair = one[-1], discounts(one), discounts(two)
+        orders = np.array(totals, np.float64).reshape(-1, _PER_ORDER)
+        one, discount = orders[0], [discounts(x) for x in orders]
+        n, single = one[-1], discount[0]
         r = np.arange(1, RELIABLE + 1)
         kept = n - ((1 - single[r]) * r * one[r]).sum()
         unseen = max(one[1], 1) / (n + 1) if n else 1.0
-        return Counts(int(n), int(one[0]), single, pair, unseen, (1 - unseen) / kept if kept > 0 else 0.0)
+        return Counts(int(n), int(one[0]), discount, unseen, (1 - unseen) / kept if kept > 0 else 0.0)
 
     def alone(self, count: np.ndarray) -> np.ndarray:
         """Probability of a word by its count, without regard to the word before."""
-        return np.where(count > 0, self.single[np.minimum(count, RELIABLE + 1)] * count * self.spread, self.unseen)
+        return np.where(count > 0, self.discount[0][np.minimum(count, RELIABLE + 1)] * count * self.spread, self.unseen)
 
 
 class Text:
-    """Tokens of a block: each text's words, then one end."""
+    """Tokens of a block: each text's words, then one end. ``context[k]`` is the hash of the k words
+    before each, and ``place[k]`` where the key of these and the token is in ``keys``."""
 
-    def __init__(self, rows: pa.Table, held_out: tuple[int, int]) -> None:
+    def __init__(self, rows: pa.Table, held_out: tuple[int, int], order: int) -> None:
         self.rows = rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         found = words.split_words(rows["text"], words.NOT_SPACE, lower=True)
         self.first = found.first + np.arange(len(found.first))
         self.token = np.insert(found.hashes, found.first[1:], _END)
-        self.before = np.roll(self.token, 1)
-        self.before[self.first[:-1]] = _BEGIN
         self.held_out = np.array([zlib.crc32(("" if i is None else str(i)).encode()) % held_out[0] == held_out[1] for i in rows["id"].to_pylist()], bool)
-        single = self.token & ~np.uint64(1)
-        pair = words.mix(self.before * np.uint64(0xD6E8FEB86659FD93) + self.token) | np.uint64(1)
-        self.keys, self.at, place = np.unique(np.concatenate([single, pair]), return_index=True, return_inverse=True)
-        self.single, self.pair = place[: len(single)], place[len(single):]
+        grams, self.context = [self.token & ~_LEVEL], [np.zeros(len(self.token), np.uint64)]
+        for k in range(1, order):
+            context = np.roll(grams[-1], 1)
+            context[self.first[:-1]] = _BEGIN
+            grams.append(words.mix(context * np.uint64(0xD6E8FEB86659FD93) + self.token) & ~_LEVEL | np.uint64(k))
+            self.context.append(context)
+        self.keys, self.at, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
+        self.place = place.reshape(order, -1)
 
     def counts(self) -> np.ndarray:
         """How often the training documents hold each key."""
         learn = np.repeat(~self.held_out, np.diff(self.first)).astype(np.float64)
-        return np.bincount(np.concatenate([self.single, self.pair]), np.concatenate([learn, learn]), len(self.keys)).astype(np.uint64)
+        return np.bincount(self.place.ravel(), np.tile(learn, len(self.place)), len(self.keys)).astype(np.uint64)
+
+    def chance(self, k: int, corpus: Counts, count: np.ndarray, given: pa.Table) -> np.ndarray:
+        """Probability of every token after the ``k`` words before it."""
+        own = count[self.place[k]]
+        if not k:
+            return corpus.alone(own)
+        # A text's first word follows its begin, which is as frequent as ends are.
+        before = np.roll(count[self.place[k - 1]], 1)
+        before[self.first[:-1]] = count[self.place[0][self.first[1:] - 1]]
+        weights = blocks.from_planes(_in_order(given, k)["value"], "<u8").view("<f4").reshape(-1, 2)
+        back, factor = 10 ** weights[np.unique(self.context[k], return_inverse=True)[1]].T.astype(np.float64)
+        seen = corpus.discount[k][np.minimum(own, RELIABLE + 1)] * own / np.maximum(before, 1) * factor
+        return np.where(own > 0, seen, back * self.chance(k - 1, corpus, count, given))
 
 
 def _in_order(given: pa.Table, kind: int) -> pa.Table:
@@ -90,7 +109,7 @@ def _in_order(given: pa.Table, kind: int) -> pa.Table:
     return given.filter(pa.array(given["kind"].to_numpy() == kind)).sort_by("bucket")
 
 
-def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
+def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray, order: int) -> pa.Table:
     """Corpus count of every key, doubled, plus one for the one block that is to add up the key."""
     own = blocks.from_planes(rows["count"], "<u8")
     by = np.argsort(keys, kind="stable")
@@ -103,8 +122,8 @@ def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
     learnt = np.flatnonzero(own[by] > 0)
     out[by[learnt[np.unique(group[learnt], return_index=True)[1]]]] += np.uint64(1)
     stats = []
-    for order in (0, 1):
-        seen = total[(keys[by][start] & np.uint64(1) == order) & (total > 0)]
+    for k in range(order):
+        seen = total[(keys[by][start] & _LEVEL == k) & (total > 0)]
         n = np.bincount(np.minimum(seen, RELIABLE + 2).astype(np.int64), minlength=RELIABLE + 3)[: RELIABLE + 2]
         stats += [len(seen), *n[1:].tolist(), int(seen.sum())]
     cuts = np.searchsorted(row, np.arange(len(rows) + 1))
@@ -113,22 +132,24 @@ def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
                      "stats": pa.array([stats] + [None] * (len(rows) - 1), pa.list_(pa.int64()))})
 
 
-def _weigh(rows: pa.Table, keys: np.ndarray, row: np.ndarray) -> pa.Table:
-    """For every first word the logarithms of its backoff weight and of the factor on its pairs."""
+def _weigh(rows: pa.Table, keys: np.ndarray, row: np.ndarray, k: int) -> pa.Table:
+    """For every context of ``k`` words the logarithms of its backoff weight and of the factor on its n-grams."""
     _, group = np.unique(keys, return_inverse=True)
     kept, alone, count = (np.bincount(group, blocks.from_planes(rows[c], "<f8")) for c in ("kept", "alone", "count"))
-    # At least one part in count + 1 is left for pairs that were not seen.
+    # At least one part in count + 1 is left for n-grams that were not seen.
     share, most = kept / np.maximum(count, 1), count / (count + 1)
     factor = np.where(share > most, most / np.maximum(share, 1e-300), 1.0)
     back = np.where(count > 0, (1 - share * factor) / np.maximum(1 - alone, 1e-12), 1.0)
     value = np.stack([np.log10(back), np.log10(factor)], 1).astype(np.float32)[group]
     cuts = np.searchsorted(row, np.arange(len(rows) + 1))
-    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "kind": pa.array(np.ones(len(rows), np.int32)),
+    return pa.table({"bucket": rows["bucket"], "block": rows["block"], "kind": pa.array(np.full(len(rows), k, np.int32)),
                      "value": pa.array([blocks.planes(np.ascontiguousarray(value[a:b]).view("<u8").ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: tuple[int, int] = (7, 2), block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
-    """The probability of every whole text under a model of the training documents.
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", held_out: tuple[int, int] = (7, 2), block_bytes: int = blocks.BLOCK_BYTES,
+                order: int = 3) -> DataFrame:
+    """The probability of every whole text under a model of the training documents, which looks at
+    n-grams of up to ``order`` words (1 to 8).
 
     Documents with crc32(id as text) mod ``held_out[0]`` = ``held_out[1]`` are not learned from. Tokens
     are runs of anything but ASCII white space, with A-Z in lower case, and one end per text.
@@ -139,46 +160,46 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A null or empty text is one end. A null id counts as empty text. Rows that share an id are
     scored separately. Other columns are ignored.
     """
+    if not 1 <= order <= 8:
+        raise ValueError(f"order must be 1 to 8, not {order}")
     dealt, n = blocks.deal(docs.withColumn(id_col, F.col(id_col).cast("bigint")), id_col, text_col, block_bytes)
 
+    def read(rows: pa.Table, given: pa.Table) -> tuple[Text, Counts, np.ndarray, np.ndarray]:
+        """The block, what holds for the corpus, the count of each key and whether this block adds it up."""
+        value = blocks.from_planes(_in_order(given, 0)["value"], "<u8")
+        return Text(rows, held_out, order), Counts.of(given["totals"][0].as_py()), (value >> np.uint64(1)).astype(np.int64), value & np.uint64(1) == 1
+
     def ask_counts(block: int, rows: pa.Table) -> pa.Table:
-        text = Text(rows, held_out)
+        text = Text(rows, held_out, order)
         return blocks.requests(block, text.keys, n, count=text.counts())
 
-    def ask_weights(rows: pa.Table, given: pa.Table) -> pa.Table:
-        text, corpus = Text(rows, held_out), Counts.of(given["totals"][0].as_py())
-        value = blocks.from_planes(_in_order(given, 0)["value"], "<u8")
-        count = (value >> np.uint64(1)).astype(np.int64)
-        first, place = np.unique(text.before, return_inverse=True)
-        # Pairs that this block adds up, by their first occurrence in it.
-        ours = np.flatnonzero((value & np.uint64(1) == 1) & (text.keys & np.uint64(1) == 1))
-        at = text.at[ours] - len(text.token)
-        sums = {"kept": corpus.pair[np.minimum(count[ours], RELIABLE + 1)] * count[ours], "alone": corpus.alone(count[text.single[at]]), "count": count[ours]}
-        return blocks.requests(rows["block"][0].as_py(), first, n, **{k: np.bincount(place[at], v, len(first)) for k, v in sums.items()})
+    def ask_weights(rows: pa.Table, given: pa.Table, k: int) -> pa.Table:
+        text, corpus, count, ours = read(rows, given)
+        first, place = np.unique(text.context[k], return_inverse=True)
+        # N-grams that this block adds up, by their first occurrence in it.
+        ours = np.flatnonzero(ours & (text.keys & _LEVEL == k))
+        at = text.at[ours] - k * len(text.token)
+        sums = {"kept": corpus.discount[k][np.minimum(count[ours], RELIABLE + 1)] * count[ours], "alone": text.chance(k - 1, corpus, count, given)[at], "count": count[ours]}
+        return blocks.requests(rows["block"][0].as_py(), first, n, **{c: np.bincount(place[at], v, len(first)) for c, v in sums.items()})
 
     def score(rows: pa.Table, given: pa.Table) -> pa.Table:
-        text, corpus = Text(rows, held_out), Counts.of(given["totals"][0].as_py())
-        count = (blocks.from_planes(_in_order(given, 0)["value"], "<u8") >> np.uint64(1)).astype(np.int64)
-        back, factor = blocks.from_planes(_in_order(given, 1)["value"], "<u8").view("<f4").reshape(-1, 2).T.astype(np.float64)
-        _, place = np.unique(text.before, return_inverse=True)
-        alone, pair = count[text.single], count[text.pair]
+        text, corpus, count, _ = read(rows, given)
+        alone = count[text.place[0]]
         base = np.log10((alone + 1) / (corpus.tokens + corpus.distinct + 1))
-        # Each word goes before the next; a text's first word follows its begin, which is as frequent as ends are.
-        before = np.roll(alone, 1)
-        before[text.first[:-1]] = alone[text.first[1:] - 1]
-        seen = np.log10(np.maximum(corpus.pair[np.minimum(pair, RELIABLE + 1)] * pair, 1e-300) / np.maximum(before, 1)) + factor[place]
-        value = np.where(pair > 0, seen, back[place] + np.log10(corpus.alone(alone)))
+        value = np.log10(text.chance(order - 1, corpus, count, given))
         add = lambda x: np.add.reduceat(x, text.first[:-1])
         return pa.table({id_col: text.rows["id"], "held_out": text.held_out, "n_tokens": np.diff(text.first), "n_known": add((alone > 0).astype(np.int64)),
                          "train_tokens": np.full(len(rows), corpus.tokens), "base_score": add(base), "score": add(value)})
 
     asked = blocks.each_block(dealt, ask_counts, "bucket int, block int, keys binary, count binary")
-    counted = blocks.each_bucket(asked, _count, "bucket int, block int, kind int, value binary, stats array<bigint>")
-    totals = counted.agg(F.array(*(F.sum(F.col("stats")[i]) for i in range(2 * _PER_ORDER))).alias("totals"))  # one row
-    counts = counted.drop("stats").withColumn("totals", totals.scalar())
-    weights = blocks.each_block_with(dealt, counts, ask_weights, "bucket int, block int, keys binary, kept binary, alone binary, count binary")
-    weighed = blocks.each_bucket(weights, _weigh, "bucket int, block int, kind int, value binary").withColumn("totals", totals.scalar())
-    return blocks.each_block_with(dealt, counts.unionByName(weighed), score,
+    counted = blocks.each_bucket(asked, partial(_count, order=order), "bucket int, block int, kind int, value binary, stats array<bigint>")
+    totals = counted.agg(F.array(*(F.sum(F.col("stats")[i]) for i in range(order * _PER_ORDER))).alias("totals"))  # one row
+    known = counted.drop("stats").withColumn("totals", totals.scalar())
+    for k in range(1, order):
+        weights = blocks.each_block_with(dealt, known, partial(ask_weights, k=k), "bucket int, block int, keys binary, kept binary, alone binary, count binary")
+        weighed = blocks.each_bucket(weights, partial(_weigh, k=k), "bucket int, block int, kind int, value binary")
+        known = known.unionByName(weighed.withColumn("totals", totals.scalar()))
+    return blocks.each_block_with(dealt, known, score,
                                   f"`{id_col}` bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
 

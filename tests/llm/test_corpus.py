@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -200,6 +201,31 @@ def test_pair_model_beats_single_words(spark):
     assert counts.alone(np.array([1, 2, 3, 0])).sum() == pytest.approx(1)
 
 
+def test_model_backs_off_from_triples_to_pairs_to_words(spark):
+    draw = random.Random(7)
+    texts = [[draw.choice("aabbcdefgh") for _ in range(draw.randrange(12))] for _ in range(150)] + [["unheard", "a", "b"]]
+    got = language_model.score_texts(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), block_bytes=300).collect()
+    padded = lambda i, k: ["<"] * k + texts[i] + [">"]
+    split = lambda i, k: [tuple(padded(i, k)[at: at + k + 1]) for at in range(len(texts[i]) + 1)]
+    grams = [Counter(g for r in got if not r.held_out for g in split(r.doc_id, k)) for k in range(3)]
+    corpus = language_model.Counts.of([n for g in grams for n in [len(g), *(sum(c == i for c in g.values()) for i in range(1, 7)), sum(g.values())]])
+
+    def chance(gram):
+        k = len(gram) - 1
+        if not k:
+            return float(corpus.alone(np.array([grams[0][gram]]))[0])
+        after = {g: c for g, c in grams[k].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        total, kept = sum(after.values()), {g: corpus.discount[k][min(c, 6)] * c for g, c in after.items()}
+        scale = min(1, total / (total + 1) * total / sum(kept.values())) / total
+        if gram in after:
+            return kept[gram] * scale
+        return (1 - sum(kept.values()) * scale) / (1 - sum(chance(g[1:]) for g in after)) * chance(gram[1:])
+
+    assert {r.doc_id: r.score for r in got} == pytest.approx({i: sum(np.log10(chance(g)) for g in split(i, 2)) for i in range(len(texts))}, rel=1e-4)
+
+
 def test_quality_and_language_are_learned(spark):
     draw = random.Random(6)
     kinds = {"aa": ["the", "thing", "and"], "bb": ["les", "eaux", "une"]}
