@@ -111,7 +111,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keep = np.cumsum(covered)[: len(found.hashes)] == 0
         return pa.table({
             id_col: rows["id"], "n_words": found.counts,
-            "n_removed": found.counts - _sums(keep, found.first), "kept": _joined(found, keep),
+            "n_removed": found.counts - _sums(keep, found.first), "kept": joined(found, keep),
         })
 
     anchors = blocks.repeated_keys(blocks.each_block(dealt, ask_anchors, blocks.COUNTED))
@@ -126,7 +126,7 @@ def _sums(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def _joined(found: words.Words, keep: np.ndarray) -> pa.Array:
+def joined(found: words.Words, keep: np.ndarray) -> pa.Array:
     """The kept words of each text with one space between them."""
     kept = np.concatenate([[0], np.cumsum(keep)])[found.first]
     starts, stops = found.starts[keep], found.ends[keep].copy()
