@@ -110,14 +110,16 @@ def runs(text: np.ndarray, longest: int, shortest: int = 12) -> np.ndarray:
     """All runs of at least ``shortest`` (12 or more) numbers, as rows of start, end and smallest period in
     order of start, then period. ``longest`` bounds their length."""
     n = len(text)
-    # Distance to the next equal word. A block with a word that has none in reach occurs nowhere.
-    by = np.argsort(text, kind="stable")
-    again, same = np.full(n, n), text[by[1:]] == text[by[:-1]]
+    # Distance to where the next three numbers occur again. A block with any that do not in its reach occurs nowhere.
+    threes = words.window_hashes(text, 3)
+    by = np.argsort(threes, kind="stable")
+    again, same = np.zeros(n, np.int64), threes[by[1:]] == threes[by[:-1]]
+    again[: len(threes)] = n
     again[by[:-1][same]] = (by[1:] - by[:-1])[same]
     small = _reduced(text)
     known: list[tuple[int, int, int]] = []
     for size, low, high in _scales(longest):
-        starts = np.flatnonzero(again[: n // size * size].reshape(-1, size).max(1) <= high) * size if n >= size else np.empty(0, np.int64)
+        starts = np.flatnonzero(again[: n // size * size].reshape(-1, size)[:, : size - 2].max(1, initial=0) <= high) * size
         if not len(starts):
             continue
         if len(small) < n + high + size:
