@@ -73,14 +73,16 @@ def unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
 
 
 def planes(array: np.ndarray) -> bytes:
-    """An array's first bytes, then all second bytes and so on. Bytes that are mostly zero then compress well."""
-    return array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    """An array's first bytes, then all second bytes and so on, compressed. Bytes that are mostly zero take little then."""
+    data = array.view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True) if data else b""
 
 
-def from_planes(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+def from_planes(column: pa.ChunkedArray | list[bytes], kind: str) -> np.ndarray:
     """All arrays of a column of :func:`planes`, one after the other."""
     size = np.dtype(kind).itemsize
-    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column.to_pylist() if x]
+    data = [pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd") for x in (column if isinstance(column, list) else column.to_pylist()) if x]
+    parts = [np.frombuffer(x, np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in data]
     return np.concatenate(parts) if parts else np.empty(0, kind)
 
 
@@ -116,6 +118,14 @@ def crc_mod(column: str | Column, n: int) -> Column:
     return F.crc32(F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit("")).cast("string").cast("binary")) % n
 
 
+def sampled(rows: DataFrame, by: str, most: int) -> DataFrame:
+    """At most ``most`` rows, those with the smallest hashes in the column ``by``. A limit on the hash leaves about
+    twice as many to choose from, however many partitions there are."""
+    share = min(1.0, (2 * most + 100) / max(1, rows.count()))
+    few = rows.where(F.pmod(F.xxhash64(by), F.lit(2**31)) < int(share * 2**31))
+    return few.orderBy(F.xxhash64(by), *rows.columns).limit(most)
+
+
 def member(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key is among the sorted known ones, and where."""
     if not len(known):

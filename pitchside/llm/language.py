@@ -114,14 +114,11 @@ def train(texts: pa.Array, labels: list[str], size: int = 8, filters: int = 12,
     return LanguageModel(languages, tables, values["shift"], values["layer"], values["bias"])
 
 
-def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                 sample: int = 2000, sample_chars: int = 768) -> LanguageModel | None:
-    """Train on at most ``sample`` texts with a language, chosen by a hash of their id, and a
-    passage of ``sample_chars`` from each. None if there are no such texts."""
-    known = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0))
-    start = F.pmod(F.xxhash64(id_col), F.greatest(F.length(text_col) - sample_chars, F.lit(1))).cast("int") + 1
-    rows = known.select(F.xxhash64(id_col).alias("by"), F.substring(F.col(text_col), start, F.lit(sample_chars)).alias("text"), F.col(label_col).alias("lang"))
-    rows = rows.orderBy("by", "text", "lang").limit(sample).toArrow()
+def fit_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", sample: int = 1000) -> LanguageModel | None:
+    """Train on the whole texts of at most ``sample`` documents with a language, chosen by a hash of
+    their id. None if there are no such texts."""
+    known = docs.where(F.col(label_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(id_col).alias("by"), F.col(text_col).alias("text"), F.col(label_col).alias("lang"))
+    rows = blocks.sampled(known, "by", sample).toArrow()
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist()) if len(rows) else None
 
 

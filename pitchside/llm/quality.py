@@ -9,7 +9,6 @@ per vector, so whole documents are scored at the speed of reading them.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,8 +39,11 @@ def features(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np
     yield (pairs & low).astype(np.int64), found.first
     eight = np.ndarray(len(raw) + 1, "<u8", np.concatenate([raw, np.zeros(8, np.uint8)]), strides=(1,))[:-1]
     for n in _RUNS:
-        run = (eight & np.uint64(2 ** (8 * n) - 1)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(n)
-        yield (run >> np.uint64(64 - 17)).astype(np.int64), bounds
+        # Runs end with their text, so that a text scores the same whatever stands next to it.
+        within = np.zeros(len(raw) + 1, np.int64)
+        within[1: max(1, len(raw) - n + 2)] = words.whole_windows(bounds, n)
+        run = (eight[: max(0, len(raw) - n + 1)][within[1: max(1, len(raw) - n + 2)] > 0] & np.uint64(2 ** (8 * n) - 1)) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(n)
+        yield (run >> np.uint64(64 - 17)).astype(np.int64), np.cumsum(within)[bounds]
 
 
 def bucket_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
@@ -49,12 +51,12 @@ def bucket_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     kinds = list(features(texts))
     for i in range(len(texts)):
         bucket, count = np.unique(np.concatenate([f[a[i]: a[i + 1]] for f, a in kinds]), return_counts=True)
-        yield zlib.compress(blocks.planes(np.stack([np.diff(bucket, prepend=0), count], 1).astype("<u4").view("<u8").ravel()), 1)
+        yield blocks.planes(np.stack([np.diff(bucket, prepend=0), count], 1).astype("<u4").view("<u8").ravel())
 
 
 def _shares(counts: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of a text and the share of the text that each has."""
-    gap, count = np.frombuffer(zlib.decompress(counts), np.uint8).reshape(8, -1).T.copy().view("<u4").T
+    gap, count = blocks.from_planes([counts], "<u8").view("<u4").reshape(-1, 2).T
     return np.cumsum(gap, dtype=np.int64), (count / max(1, count.sum())).astype(np.float32)
 
 
@@ -109,7 +111,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
                 yield pa.RecordBatch.from_arrays([part["id"], part["label"], pa.array(bucket_counts(part["text"]), pa.binary())], names=["id", "label", "counts"])
 
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample)  # bounded, so it is broadcast
+    chosen = blocks.sampled(chosen, "id", sample)  # bounded, so it is broadcast
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
     schema = StructType([texts.schema["id"], texts.schema["label"], StructField("counts", BinaryType())])
     rows = texts.mapInArrow(count, schema).toArrow().sort_by([("id", "ascending"), ("counts", "ascending")])

@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pitchside.llm import words
 
@@ -41,14 +42,14 @@ def encoder(path: str) -> Encoder:
 
 
 class Encoder:
-    """Encodes texts without special tokens; strings that name one are ordinary text."""
+    """Encodes texts as the tokenizer does without adding special tokens. A string in the text that names one gives its id."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.named = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         # How the tokenizer spells letters, and a space before one, for its merge table.
         self.spelling = {ord(c): self._spelled(c) for c in _LATIN}
         self.spelling[ord(" ")] = self._spelled(" a").removesuffix(self._spelled("a"))
@@ -65,6 +66,17 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the offset where each text's ids begin."""
+        special = pc.fill_null(pc.match_substring_regex(texts, self.named), False) if self.named else pa.array([False])
+        if not pc.any(special).as_py():
+            return self._encode(texts)
+        # Texts that name a special token are rare and encoded whole.
+        ids, bounds = self._encode(pc.if_else(special, "", texts))
+        parts = np.split(ids, bounds[1:-1])
+        for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw, bounds = words.text_bytes(texts)
         starts = _pieces(raw, bounds)
         ends = np.append(starts[1:], len(raw))[: len(starts)]

@@ -151,7 +151,10 @@ def test_ids_are_those_of_whole_texts(rows, name):
     texts = [t for _, t in rows] + ["".join(draw.choices(odd, k=draw.randrange(30))) for _ in range(3000)]
     encoder = tokens.Encoder(tokens.tokenizer_path(name))
     ids, bounds = encoder.encode(pa.array(texts))
-    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokens.tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert any(len(set(e.ids) & {49407, 50256}) for e in whole)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [e.ids for e in whole]
 
 
@@ -241,6 +244,16 @@ def test_quality_and_language_are_learned(spark):
     assert language.fit_language(frame.limit(0)) is None
 
 
+def test_quality_of_a_text_does_not_depend_on_its_neighbours():
+    import pyarrow as pa
+
+    draw = np.random.default_rng(1)
+    model = quality.QualityModel(draw.normal(size=quality.BUCKETS).astype(np.float32) * 9, 0.1)
+    texts = ["hello", "", "a", None, "and then some", "é", "xyz"]
+    alone = [model.score(pa.array([t], pa.string()))[0] for t in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(alone) and model.score(pa.array(texts[::-1])) == pytest.approx(alone[::-1])
+
+
 def test_quality_is_learned_from_whole_texts(spark):
     draw = random.Random(8)
     text = lambda end: " ".join([*draw.choices(["the", "thing", "and"], k=2500), *draw.choices(end, k=1500)])
