@@ -92,3 +92,9 @@ def _fold(s):
 def name_key(names: pd.Series) -> pd.Series:
     """Comparison key of a team name: trimmed, NFC-normalised and case-folded."""
     return names.map(_fold, na_action="ignore")
+
+
+@F.pandas_udf(T.StringType())
+def spelling(names: pd.Series) -> pd.Series:
+    """A team name as it is written, trimmed and NFC-normalised."""
+    return names.map(lambda s: unicodedata.normalize("NFC", s.strip()), na_action="ignore")

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchside.sources.tables import MATCH_KEY
+from pitchside.session import shared_dir
+from pitchside.sources.tables import MATCH_KEY, Tables
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -65,3 +66,12 @@ def league_rows(match_log: DataFrame, leagues: DataFrame, columns: Sequence[str]
     only league matches.
     """
     return current_rows(in_own_league(match_log, leagues), columns)
+
+
+def stored_league_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """:func:`league_rows` of the archive, checkpointed, for jobs that use them more than once.
+
+    The archive is then read, and its versions are picked, a single time.
+    """
+    shared_dir(tables.spark)
+    return league_rows(tables.match_log, tables.leagues, columns).checkpoint()
