@@ -24,7 +24,7 @@ from pitchside.functions.columns import kickoff_hour, parse_date, win_label
 from pitchside.operators.indexing import dense_index
 from pitchside.operators import metrics
 from pitchside.operators.pairing import pair_sides
-from pitchside.operators.versions import league_rows
+from pitchside.operators.versions import league_rows, stored_league_rows
 from pitchside.operators.windows import complete_windows
 from pitchside.plans.archive import split_column, with_schedule_features
 from pitchside.plans.crawl import upcoming_fixtures
@@ -37,8 +37,8 @@ SCHEDULE = ["venue_code", "opp_code", "hour", "day_code"]
 FORM = SCHEDULE + ROLLING
 
 
-def forest(trees: int = 50, max_depth: int = 10, seed: int = 1) -> RandomForestClassifier:
-    """The forest recipe.
+def forest(trees: int = 50, max_depth: int = 10, seed: int = 1, min_split: int = 10) -> RandomForestClassifier:
+    """The forest recipe; only nodes of ``min_split`` or more rows split, into children of at least half as many.
 
     Node ids are cached (and checkpointed every 10 levels to the shared
     folder) instead of re-walking every tree for every row at each level,
@@ -47,7 +47,7 @@ def forest(trees: int = 50, max_depth: int = 10, seed: int = 1) -> RandomForestC
     """
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=max_depth,
-        minInstancesPerNode=5, featureSubsetStrategy="sqrt", seed=seed, maxBins=32,
+        minInstancesPerNode=min_split // 2, featureSubsetStrategy="sqrt", seed=seed, maxBins=32,
         cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
 
 
@@ -78,7 +78,7 @@ def score(model: RandomForestClassificationModel, rows: DataFrame, predictors: l
 def schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with schedule features and a kick-off hour, dated."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result"])
+    rows = stored_league_rows(t, ["time", "venue", "opponent", "result"])
     feats = with_schedule_features(rows, rows).withColumn("match_date", parse_date("date"))
     return feats.where(F.col("hour").isNotNull() & F.col("match_date").isNotNull())
 
@@ -86,7 +86,7 @@ def schedule_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def form_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """League rows with schedule features and all eight trailing means, dated."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result", *STATS])
+    rows = stored_league_rows(t, ["time", "venue", "opponent", "result", *STATS])
     formed = complete_windows(form_rows(rows), STATS)
     feats = with_schedule_features(formed, rows).withColumn("match_date", parse_date("date"))
     return feats.where(F.col("hour").isNotNull() & F.col("match_date").isNotNull())
@@ -211,7 +211,7 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
     The ``precision`` of each league is written beside the ``predictions`` in ``out_dir``.
     """
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result", *STATS])
+    rows = stored_league_rows(t, ["time", "venue", "opponent", "result", *STATS])
     formed = complete_windows(form_rows(rows), STATS)
     codes = {}
     for c in ("venue", "opponent"):
@@ -264,9 +264,8 @@ def per_league_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTO
 def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
     """Win predictions for stored league fixtures without a result.
 
-    The forest learns from every archived league match. A missing kick-off hour
-    is a value of its own, so every fixture is scored; venue and opponent codes are numbered over the training and the
-    scored rows together, so both sides of the model share one dictionary.
+    The forest learns from archived league matches with a kick-off hour. Every fixture is scored, with -1 for a
+    missing hour or weekday. Venue and opponent codes are numbered over the training and the scored rows together.
     """
     t = Tables(spark, tables_dir)
     train = league_rows(t.match_log, t.leagues, ["time", "venue", "opponent", "result"]).select(
@@ -274,12 +273,111 @@ def forecast_upcoming(spark: SparkSession, tables_dir: str, n: int = 2) -> DataF
     upcoming = upcoming_fixtures(spark, tables_dir, n).withColumn("date", F.col("date").cast("string"))
     code_rows = train.select("venue", "opponent").unionByName(upcoming.select("venue", "opponent"))
     shared_dir(spark)
-    hour = F.coalesce("hour", F.lit(-1))
-    train_f = with_schedule_features(train, code_rows).withColumn("hour", hour).where(
-        F.col("day_code").isNotNull()).checkpoint()
+    train_f = with_schedule_features(train, code_rows).where("hour is not null and day_code is not null").checkpoint()
     model = fit(train_f, SCHEDULE, ["league_id", "team", "date"])
     scored_in = with_schedule_features(upcoming.withColumn("result", F.lit(None).cast("string")), code_rows)
-    scored_in = scored_in.withColumn("hour", hour).where(F.col("day_code").isNotNull())
+    scored_in = scored_in.fillna(-1, ["hour", "day_code"])
     scored = score(model, scored_in, SCHEDULE)
     return scored.select("league_id", "season", "team", F.col("date").cast("date").alias("date"),
                          "opponent", "predicted")
+
+
+def precision_after(train: DataFrame, test: DataFrame, predictors: list[str], **params) -> DataFrame:
+    """One row on ``test`` scored by a forest grown on ``train``: ``n_train``, ``n_test``, ``wins``, ``picks``, ``hits``
+    and ``precision``, the share of picks that won (0 without picks, as when there is nothing to learn from)."""
+    n_train = train.count()
+    scored = score(fit(train, predictors, ["league_id", "team", "date"], **params), test, predictors) if n_train else test.withColumn("predicted", F.lit(0))
+    picked, won = F.col("predicted") == 1, F.col("target") == 1
+    counts = scored.agg(F.count("*").alias("n_test"), F.count_if(won).alias("wins"), F.count_if(picked).alias("picks"), F.count_if(picked & won).alias("hits"))
+    share = F.when(F.col("picks") > 0, F.col("hits") / F.col("picks")).otherwise(0.0)
+    return counts.select(F.lit(n_train).cast("bigint").alias("n_train"), "*", share.alias("precision"))
+
+
+def tune_forest(spark: SparkSession, tables_dir: str, min_splits: tuple[int, ...] = (10, 50, 200), valid_from: str = "2021-01-01",
+                cutoff: str = CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """The precision of recent-form forests that split nodes of so many rows or more, on matches from ``valid_from`` up to the cutoff.
+
+    The best setting (of equals the smallest) is ``chosen``. Grown anew on all rows before the cutoff, it is then tested once on
+    the rows after it. That result is written to ``held_out`` in ``out_dir``, which must not hold it yet (a new folder if None).
+    """
+    rows = form_feature_rows(spark, tables_dir).checkpoint()
+    day, start, end = F.col("match_date"), F.lit(valid_from).cast("date"), F.lit(cutoff).cast("date")
+    tried = [(s, precision_after(rows.where(day < start), rows.where((day >= start) & (day < end)), FORM, min_split=s).first()) for s in min_splits]
+    best = min(tried, key=lambda x: (-x[1].precision, x[0]))[0]
+    held_out = precision_after(rows.where(day < end), rows.where(day > end), FORM, min_split=best)
+    held_out.withColumn("min_split", F.lit(best)).write.parquet(f"{out_dir or fresh_path(spark, 'tuning')}/held_out")
+    return spark.createDataFrame([(s, r.n_train, r.n_test, r.precision, s == best) for s, r in tried],
+                                 "min_split int, n_train bigint, n_valid bigint, precision double, chosen boolean")
+
+
+def yearly_backtest(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
+    """The recent-form forest tested on each calendar year, grown on everything before it. The first of January is in neither."""
+    rows = form_feature_rows(spark, tables_dir).withColumn("year", F.year("match_date")).checkpoint()
+    first = lambda year: F.make_date(F.lit(year), F.lit(1), F.lit(1))
+    # One value per calendar year.
+    years = sorted(r.year for r in rows.where(F.col("match_date") > F.trunc("match_date", "year")).select("year").distinct().collect())
+    start = rows.agg(F.min("year")).first()[0]
+
+    def test(year: int) -> tuple:
+        return year, *precision_after(rows.where(F.col("match_date") < first(year)), rows.where((F.col("year") == year) & (F.col("match_date") > first(year))), FORM).first()
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        out = list(pool.map(test, [y for y in years if y > start]))
+    return spark.createDataFrame(out, "year int, n_train bigint, n_test bigint, wins bigint, picks bigint, hits bigint, precision double")
+
+
+def predictor_importance(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How much precision the recent-form forest loses on later matches when one predictor's values are shuffled among them."""
+    rows = form_feature_rows(spark, tables_dir).withColumn("split", split_column("match_date", cutoff)).checkpoint()
+    model = fit(rows.where("split = 'train'"), FORM, ["league_id", "team", "date"])
+    test = rows.where("split = 'test'").select("league_id", "team", "date", "target", *FORM)
+    # Each row gets another one at random, whose values it borrows one predictor at a time.
+    key = ["league_id", "team", "date"]
+    own, other = (dense_index(test, [F.xxhash64(F.lit(salt), *key), *key], "place") for salt in (1, 2))
+    both = own.join(other.select("place", *(F.col(p).alias(f"{p}_other") for p in FORM)), "place")
+    values = lambda name: F.struct(F.lit(name).alias("predictor"), *(F.col(f"{p}_other" if p == name else p).alias(p) for p in FORM))
+    variants = both.select("target", F.explode(F.array(*(values(name) for name in ["", *FORM]))).alias("v")).select("target", "v.*")
+    picked = F.col("predicted") == 1
+    found = score(model, variants, FORM).groupBy("predictor").agg(F.count("*").alias("n_test"), F.count_if(picked).alias("picks"), F.count_if(picked & (F.col("target") == 1)).alias("hits"))
+    found = found.withColumn("found", F.when(F.col("picks") > 0, F.col("hits") / F.col("picks")).otherwise(0.0)).checkpoint()
+    whole = found.where("predictor = ''").select("found").scalar()
+    return found.where("predictor <> ''").select("predictor", "n_test", whole.alias("precision"), F.col("found").alias("shuffled_precision"), (whole - F.col("found")).alias("loss"))
+
+
+OUTCOMES = ["W", "D", "L"]
+GAME = ["hour", "day_code", *(f"{c}_{side}" for side in "xy" for c in ROLLING)]
+
+
+def game_feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League games, home side ``x`` and away side ``y``, with the recent form of both, for games that have all of it and a result."""
+    t = Tables(spark, tables_dir)
+    rows = stored_league_rows(t, ["time", "venue", "opponent", "result", *STATS])
+    formed = complete_windows(form_rows(rows), STATS).checkpoint()
+    games = pair_sides(formed, t.team_aliases, ["team", "venue", "time", "result", *ROLLING], ["team", *ROLLING])
+    games = games.where("venue_x = 'Home'").withColumns({"match_date": parse_date("date"), "hour": kickoff_hour("time_x")}).withColumn("day_code", F.weekday("match_date"))
+    return games.where(F.col("result_x").isin(*OUTCOMES)).dropna(subset=["hour", "match_date"])
+
+
+def outcome_matrix(scored: DataFrame) -> DataFrame:
+    """Rows with each ``actual`` result by predicted result; empty cells 0."""
+    counts = scored.groupBy("actual").agg(*(F.count_if(F.col("predicted") == o).alias(f"predicted_{o}") for o in OUTCOMES))
+    every = scored.sparkSession.createDataFrame([(o,) for o in OUTCOMES], "actual string")
+    return every.join(counts, "actual", "left").fillna(0)
+
+
+def game_forecast(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """The chances of home win, draw and away win of each league game after the cutoff, from both sides' recent form.
+
+    The forest learns from games before it. ``accuracy`` and ``outcome_matrix`` are written beside the ``predictions`` in ``out_dir``.
+    """
+    label = F.array_position(F.array(*map(F.lit, OUTCOMES)), F.col("result_x")) - 1
+    rows = game_feature_rows(spark, tables_dir).withColumns({"target": label, "split": split_column("match_date", cutoff)}).checkpoint()
+    model = fit(rows.where("split = 'train'"), GAME, ["league_id", "date", "team_x", "team_y"])
+    # A result that never occurs before the cutoff has no place in the model's output.
+    chances = vector_to_array("probability")
+    scored = model.transform(_assemble(rows.where("split = 'test'"), GAME)).withColumns(
+        {f"p_{name}": F.coalesce(F.get(chances, F.lit(i)), F.lit(0.0)) for i, name in enumerate(("home", "draw", "away"))})
+    likeliest = F.when((F.col("p_home") >= F.col("p_draw")) & (F.col("p_home") >= F.col("p_away")), "W").when(F.col("p_draw") >= F.col("p_away"), "D").otherwise("L")
+    out = scored.select("league_id", F.col("match_date").alias("date"), F.col("team_x").alias("home_team"), F.col("team_y").alias("away_team"),
+                        F.col("result_x").alias("actual"), "p_home", "p_draw", "p_away", likeliest.alias("predicted"))
+    return _reported(out, {"accuracy": metrics.accuracy, "outcome_matrix": outcome_matrix}, out_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pitchside.functions.columns import parse_date, win_label
 from pitchside.operators import metrics
 from pitchside.operators.pairing import pair_sides as pair_rows
-from pitchside.operators.versions import league_rows
+from pitchside.operators.versions import league_rows, stored_league_rows
 from pitchside.operators.windows import complete_windows, split_trailing_mean, trailing_mean
 from pitchside.sources.tables import STATS, Tables
 
@@ -83,7 +83,7 @@ def precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agreed_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the backed side fared where one side is predicted to win and the other not."""
     t = Tables(spark, tables_dir)
-    scored = stand_in_scores(league_rows(t.match_log, t.leagues, ["opponent", "result", *STATS]))
+    scored = stand_in_scores(stored_league_rows(t, ["opponent", "result", *STATS]))
     pairs = pair_rows(scored, t.team_aliases, ["team", "actual", "predicted"], ["team", "predicted"])
     return metrics.agreed_picks(pairs)
 
@@ -91,7 +91,7 @@ def agreed_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pair_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each league row beside the row in which its opponent reports the same game."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["opponent", "result"])
+    rows = stored_league_rows(t, ["opponent", "result"])
     cols = ["team", "opponent", "result"]
     pairs = pair_rows(rows, t.team_aliases, cols, cols)
     return pairs.select("league_id", "date", "team_x", "opponent_x", "result_x",
@@ -101,7 +101,7 @@ def pair_sides(spark: SparkSession, tables_dir: str) -> DataFrame:
 def game_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per league game, home side first."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["opponent", "venue", "gf", "result"])
+    rows = stored_league_rows(t, ["opponent", "venue", "gf", "result"])
     pairs = pair_rows(rows, t.team_aliases, ["team", "venue", "gf", "result"], ["team", "gf"])
     home = pairs.where(F.col("venue_x") == "Home")
     return home.select("league_id", "date", F.col("team_x").alias("home_team"),
@@ -112,7 +112,7 @@ def game_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def side_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paired league rows that disagree on score, result or venue (first rule broken)."""
     t = Tables(spark, tables_dir)
-    rows = league_rows(t.match_log, t.leagues, ["opponent", "gf", "ga", "result", "venue"])
+    rows = stored_league_rows(t, ["opponent", "gf", "ga", "result", "venue"])
     cols = ["team", "gf", "ga", "result", "venue"]
     p = pair_rows(rows, t.team_aliases, cols, cols)
     score_bad = (~F.col("gf_x").eqNullSafe(F.col("ga_y"))) | (~F.col("ga_x").eqNullSafe(F.col("gf_y")))

@@ -159,3 +159,32 @@ def test_forecast_calibration_bins_cover_every_test_row(spark, archive_dir):
             assert r.win_share >= 0.9
         if r.bin <= 1:
             assert r.win_share <= 0.1
+
+
+def test_games_are_forecast_once(spark, archive_dir, tmp_path):
+    got = forecast.game_forecast(spark, archive_dir, out_dir=str(tmp_path / "out")).collect()
+    assert len(got) == len({(r.league_id, r.date, r.home_team, r.away_team) for r in got}) > 100
+    # The home side always wins in this archive, so nothing else can be learned.
+    assert all((r.actual, r.predicted, r.p_home, r.p_draw + r.p_away) == ("W", "W", 1, 0) for r in got)
+    matrix = {tuple(r) for r in spark.read.parquet(str(tmp_path / "out" / "outcome_matrix")).collect()}
+    assert matrix == {("W", len(got), 0, 0), ("D", 0, 0, 0), ("L", 0, 0, 0)}
+
+
+def test_forest_is_tuned_before_the_held_out_rows(spark, archive_dir, tmp_path):
+    got = forecast.tune_forest(spark, archive_dir, (10, 5000), out_dir=str(tmp_path)).orderBy("min_split").collect()
+    # A node of under 5,000 rows never splits then, so all rows get the same pick.
+    assert [(r.min_split, r.chosen) for r in got] == [(10, True), (5000, False)] and got[0].precision > 0.95 > got[1].precision
+    held, = spark.read.parquet(str(tmp_path / "held_out")).collect()
+    assert held.min_split == 10 and held.n_train == got[0].n_train + got[0].n_valid and held.precision > 0.95
+
+
+def test_years_are_tested_on_their_past(spark, archive_dir):
+    got = {r.year: r for r in forecast.yearly_backtest(spark, archive_dir).collect()}
+    assert sorted(got) == [2021, 2022, 2023] and all(r.precision > 0.95 and r.hits <= r.picks <= r.n_test for r in got.values())
+    assert got[2022].n_train > got[2021].n_train > 0
+
+
+def test_venue_matters_most(spark, archive_dir):
+    got = {r.predictor: r for r in forecast.predictor_importance(spark, archive_dir).collect()}
+    assert set(got) == set(forecast.FORM) and len({(r.n_test, r.precision) for r in got.values()}) == 1
+    assert max(got.values(), key=lambda r: r.loss).predictor == "venue_code" and got["venue_code"].loss > 0.3
