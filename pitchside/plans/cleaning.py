@@ -8,9 +8,9 @@ from pyspark.sql import types as T
 
 from pitchside.functions.columns import finite, parse_date
 from pitchside.operators.versions import current_rows
+from pitchside.outputs import replace
 from pitchside.session import fresh_path, shared_dir
 from pitchside.sources.tables import MATCH_FIELDS, Tables
-from pitchside.streaming.versioned import VersionedTable
 
 NON_NEGATIVE = ["gf", "ga", "sh", "sot", "fk", "pk", "pkatt"]
 
@@ -46,8 +46,8 @@ def load_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     shared_dir(spark)
     rows = classify(current_rows(Tables(spark, tables_dir).match_log)).checkpoint()
     names = [n for n, _ in MATCH_FIELDS]
-    rejected = VersionedTable(spark, f"{out}/quarantine").replace(rows.where("reason is not null").select(*names, "reason"))
-    return VersionedTable(spark, f"{out}/clean").replace(rows.where("reason is null").select(*names)), rejected
+    rejected = replace(rows.where("reason is not null").select(*names, "reason"), f"{out}/quarantine")
+    return replace(rows.where("reason is null").select(*names), f"{out}/clean"), rejected
 
 
 def load_match_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,14 +7,14 @@ row's newest version is the one collected last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import parse_date
 from pitchside.operators.versions import latest_per_key
+from pitchside.outputs import replace
 from pitchside.session import fresh_path
 from pitchside.sources.tables import MATCH_COLUMNS, MATCH_KEY, Tables
-from pitchside.streaming.versioned import VersionedTable
 
 DAY_MICROS = 86_400_000_000
 
@@ -57,7 +57,7 @@ def upsert_match_updates(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     t = Tables(spark, tables_dir)
     merged = merge_versions(t.match_log, t.match_updates)
-    return VersionedTable(spark, out_dir or fresh_path(spark, "match-archive")).replace(merged)
+    return replace(merged, out_dir or fresh_path(spark, "match-archive"))
 
 
 def lag_days(date: str = "date", scraped_at: str = "scraped_at"):
@@ -74,3 +74,36 @@ def late_update_report(spark: SparkSession, tables_dir: str, late_after_days: in
     return lagged.groupBy("league_id").agg(
         F.count("*").alias("n"), F.max("lag").alias("max_lag_days"),
         F.count_if(F.col("lag") > late_after_days).alias("late"))
+
+
+def match_versions(archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every collected version of each match that changed something, with the time it was current.
+
+    Of versions collected at the same time one counts: an update before an archive row, then the larger ``update_id``,
+    then the larger ``row_index``. A version equal to the one before it in all but its index and time is left out.
+    ``valid_from`` and ``valid_to`` (null for the last) bound its time, and ``changed`` names the columns that differ
+    from the version before.
+    """
+    both = archive.select(*MATCH_COLUMNS, F.lit(0).alias("_src"), F.lit(None).cast("bigint").alias("update_id")).unionByName(
+        updates.select(*MATCH_COLUMNS, F.lit(1).alias("_src"), "update_id"))
+    at_once = latest_per_key(both, [*MATCH_KEY, "scraped_at"], ["_src", "update_id", "row_index"]).drop("_src", "update_id")
+    order = Window.partitionBy(*MATCH_KEY).orderBy("scraped_at")
+    told = [c for c in MATCH_COLUMNS if c not in (*MATCH_KEY, "row_index", "scraped_at")]
+    before = at_once.withColumns({"_before": F.lag(F.struct(*told)).over(order), "_first": F.row_number().over(order) == 1})
+    differ = F.array_compact(F.array(*(F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), c) for c in told)))
+    changed = before.withColumn("changed", F.when(F.col("_first"), F.array().cast("array<string>")).otherwise(differ)).where(F.col("_first") | (F.size("changed") > 0))
+    out = changed.withColumns({"valid_from": F.col("scraped_at"), "valid_to": F.lead("scraped_at").over(order)})
+    return out.select(*(c for c in MATCH_COLUMNS if c != "scraped_at"), "valid_from", "valid_to", "changed")
+
+
+def archive_at(history: DataFrame, time: str) -> DataFrame:
+    """The match archive as it stood at a time, from :func:`match_versions`."""
+    now = F.lit(time).cast("timestamp_ntz")
+    known = history.where((F.col("valid_from") <= now) & (F.col("valid_to").isNull() | (F.col("valid_to") > now)))
+    return known.withColumnRenamed("valid_from", "scraped_at").select(*MATCH_COLUMNS)
+
+
+def match_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All versions of each match, written to ``out_dir`` (a new folder if None) and returned read back."""
+    t = Tables(spark, tables_dir)
+    return replace(match_versions(t.match_log, t.match_updates), out_dir or fresh_path(spark, "match-history"))

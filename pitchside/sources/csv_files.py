@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchside.outputs import new_run, newest_run
 from pitchside.session import fresh_path
 from pitchside.sources.tables import MATCH_FIELDS, SCHEMAS, Tables
 
@@ -63,12 +64,13 @@ def export_match_csv(spark: SparkSession, tables_dir: str, path: str | None = No
 
     The read-back rows equal the archive's, nulls, empty text, NaN, every
     bit of each double, microseconds and all characters included; the
-    ``date`` text is returned as a calendar date.
+    ``date`` text is returned as a calendar date. Each export has a subfolder of its own in ``path`` (a new folder if
+    None), and the newest complete one counts, so a second export takes the place of the first.
     """
     ml = Tables(spark, tables_dir).match_log
-    out = path or fresh_path(spark, "match-csv")
-    write_match_csv(ml, out)
-    back = read_exact_csv(spark, out, SCHEMAS["match_log"])
+    folder = path or fresh_path(spark, "match-csv")
+    write_match_csv(ml, new_run(folder))
+    back = read_exact_csv(spark, newest_run(spark, folder), SCHEMAS["match_log"])
     return back.withColumn("date", F.try_to_date("date", "yyyy-MM-dd"))
 
 

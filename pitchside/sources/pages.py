@@ -20,20 +20,27 @@ def _scan_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def latest_pages(crawl_pages: DataFrame) -> DataFrame:
-    """Per url, the status-200 fetch with the latest ``fetched_at`` (ties: larger ``page_id``).
-
-    The fetches are hash partitioned by url into the session's shuffle
-    partition count before the pick.  The pick needs that clustering anyway,
-    so no exchange is added, and an explicit count keeps adaptive execution
-    from merging the output into a few partitions: a page store is small in
-    bytes but costly to parse, and the parse after this step should use
-    every core.
+def latest_fetches(crawl_pages: DataFrame) -> DataFrame:
+    """``url``, ``fetched_at`` and ``page_id`` of the fetch to read: the latest with status 200 (ties: larger ``page_id``)."""
+    ok = crawl_pages.where(F.col("status") == 200)
+    best = ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("best"))
+    return best.select("url", "best.*")
+
+
+def stored_html(crawl_pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The pages of ``fetches`` with their html, dealt out by url so that parsing them uses every core.
+
+    An explicit partition count keeps adaptive execution from merging pages, which are small but costly to
+    parse, into a few tasks. Should a fetch be stored twice with different html, the greater text counts.
     """
-    ok = crawl_pages.where(F.col("status") == 200).select("url", "page_id", "fetched_at", "html")
-    ok = ok.repartition(_scan_partitions(ok), "url")
-    return latest_per_key(ok, ["url"], ["fetched_at", "page_id"]).select(
-        "url", "page_id", "fetched_at", "html")
+    key = ["url", "fetched_at", "page_id"]
+    pages = crawl_pages.where(F.col("status") == 200).select(*key, "html").join(fetches.select(*key), key)
+    return latest_per_key(pages.repartition(_scan_partitions(pages), "url"), ["url"], key[1:]).select("url", "page_id", "fetched_at", "html")
+
+
+def latest_pages(crawl_pages: DataFrame) -> DataFrame:
+    """Per url, the fetch of :func:`latest_fetches` with its html. The choice reads no html, and only chosen pages are dealt out."""
+    return stored_html(crawl_pages, latest_fetches(crawl_pages))
 
 
 def scanned_pages(pages: DataFrame, tables: tuple[str, ...] = ()) -> DataFrame:

@@ -1,28 +1,31 @@
 """Streaming jobs over the match update feed and the page store.
 
-Each job reads its feed with a file stream source (new files are picked
-up once; progress lives in the checkpoint folder), and applies every
-micro-batch with ``foreachBatch`` to a :class:`VersionedTable`.  Results
-are functions of the set of messages seen, so any arrival order or batch
-split gives the same table.  The query functions run the stream to the end
-of the available input (``availableNow``) and return the final table.
-Given the ``out_dir`` of an earlier run, they go on where it ended and read only
-new files; otherwise they start in a new folder.
+Each job reads its feed with a file stream source: new files are picked up once, and
+progress lives in the checkpoint folder. A micro-batch only appends rows to plain Parquet,
+and readers pick the newest row of each key. A batch that is replayed after a stop
+appends rows that are there already, which changes no result. Neither does the order of
+arrival or how the messages are split into batches.
+
+The jobs run the stream to the end of the available input and return the final table.
+Given the ``out_dir`` of an earlier run, they go on where it ended and read only new files;
+otherwise they start in a new folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchside.functions.columns import parse_date, win_label
 from pitchside.operators.versions import in_own_league, latest_per_key
 from pitchside.operators.windows import complete_windows, trailing_mean
+from pitchside.outputs import appended, is_folder, newest_run, replace
 from pitchside.plans.updates import merge_versions
 from pitchside.session import fresh_path
 from pitchside.sources.pages import latest_pages
-from pitchside.sources.tables import MATCH_COLUMNS, MATCH_KEY, SCHEMAS, STATS, Tables
-from pitchside.streaming.versioned import VersionedTable
+from pitchside.sources.tables import MATCH_KEY, SCHEMAS, STATS, Tables
 
 LATE_AFTER_DAYS = 14
 
@@ -33,94 +36,73 @@ def feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1)
     ``<table>.parquet`` may be a folder of part files, which is then the source, or
     a single file, beside which later ones arrive as ``<table>*.parquet``.
     """
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
     stream = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    if files.exists(path) and files.getFileStatus(path).isDirectory():
+    if is_folder(spark, f"{folder}/{table}.parquet"):
         return stream.parquet(f"{folder}/{table}.parquet")
     return stream.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
-def run_to_end(stream: DataFrame, apply, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, batch by batch, then stop."""
-    q = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
+    stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-# -- newest version of each match ------------------------------------------------
 
-def upsert_batch(table: VersionedTable):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["update_id"])
-        base = table.base_for(batch_id)
-        both = rows if base is None else base.unionByName(rows)
-        table.commit(latest_per_key(both, MATCH_KEY, ["scraped_at", "update_id"]), batch_id)
-    return apply
+def schema_of(table: str, more: str = "") -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[table]) + more
 
 
-def stream_upsert(spark: SparkSession, feed_dir: str, out_dir: str) -> VersionedTable:
-    table = VersionedTable(spark, f"{out_dir}/table")
-    run_to_end(feed(spark, feed_dir, "match_updates"), upsert_batch(table), f"{out_dir}/_checkpoint")
-    return table
-
+# -- newest version of each match ------------------------------------------------
 
 def stream_upsert_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Newest version of each team's match from the update feed read as a stream."""
     out = out_dir or fresh_path(spark, "stream-upsert")
-    return stream_upsert(spark, tables_dir, out).read()
+    order = ["scraped_at", "update_id"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest_per_key(batch, MATCH_KEY, order).write.mode("append").parquet(f"{out}/versions")
+
+    run_to_end(feed(spark, tables_dir, "match_updates"), apply, f"{out}/_checkpoint")
+    return latest_per_key(appended(spark, f"{out}/versions", schema_of("match_updates")), MATCH_KEY, order)
 
 
 # -- recent form kept current -------------------------------------------------------
 
 FORM_COLUMNS = ["league_id", "team", "date", "result", "target"] + [f"{s}_rolling" for s in STATS]
+_FORM = "league_id bigint, team string, batch bigint, matches array<struct<date string, result string, target int, " + ", ".join(f"{s}_rolling double" for s in STATS) + ">>"
 
 
-def _features(versions: DataFrame, leagues: DataFrame) -> DataFrame:
-    rows = in_own_league(versions, leagues)
-    formed = complete_windows(trailing_mean(rows, STATS, ["league_id", "team"], ["date"]), STATS)
-    return formed.withColumn("target", win_label("result")).select(*FORM_COLUMNS)
+def _form(versions: DataFrame, teams: DataFrame, leagues: DataFrame, batch_id: int) -> DataFrame:
+    """One row for each of ``teams`` with all its matches that have a recent form, maybe none."""
+    formed = complete_windows(trailing_mean(in_own_league(versions, leagues), STATS, ["league_id", "team"], ["date"]), STATS)
+    matches = formed.withColumn("target", win_label("result")).groupBy("league_id", "team").agg(F.collect_list(F.struct(*FORM_COLUMNS[2:])).alias("matches"))
+    return teams.join(matches, ["league_id", "team"], "left").select(
+        "league_id", "team", F.lit(batch_id).cast("bigint").alias("batch"), F.coalesce("matches", F.array()).alias("matches"))
 
 
-def form_batch(spark: SparkSession, archive: DataFrame, leagues: DataFrame,
-               versions: VersionedTable, features: VersionedTable):
-    """Merge a batch into the versions, then recompute form only for the teams it touches.
+def stream_form_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recent-form features of league matches kept current as the update feed arrives.
 
-    A changed match moves the windows of the later matches of its team, so
-    the whole history of each touched (league, team) is recomputed and
-    replaces that team's feature rows; other teams' rows are kept.
+    A changed match moves the windows of the later matches of its team. So each batch works out the form of
+    the teams that it touches anew, from their whole history, and appends it. The newest batch of each team counts.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        base = versions.base_for(batch_id)
-        if base is None:
-            base = archive.select(*MATCH_COLUMNS).withColumns(
-                {"_src": F.lit(0), "update_id": F.lit(None).cast("long")})
-        upd = batch.dropDuplicates(["update_id"]).select(*MATCH_COLUMNS, "update_id") \
-            .withColumn("_src", F.lit(1))
-        merged = latest_per_key(base.unionByName(upd), MATCH_KEY,
-                                ["scraped_at", "_src", "update_id", "row_index"])
-        merged = versions.commit(merged, batch_id)
-        touched = upd.select("league_id", "team").distinct()
-        old = features.base_for(batch_id)
-        if old is None:
-            fresh = _features(merged.select(*MATCH_COLUMNS), leagues)
-        else:
-            redo = merged.join(touched, ["league_id", "team"], "left_semi").select(*MATCH_COLUMNS)
-            kept = old.join(touched, ["league_id", "team"], "left_anti")
-            fresh = kept.unionByName(_features(redo, leagues))
-        features.commit(fresh, batch_id)
-    return apply
-
-
-def stream_form_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recent-form features of league matches kept current as the update feed arrives."""
     t = Tables(spark, tables_dir)
     out = out_dir or fresh_path(spark, "stream-form")
-    versions = VersionedTable(spark, f"{out}/versions")
-    features = VersionedTable(spark, f"{out}/features")
-    run_to_end(feed(spark, tables_dir, "match_updates"),
-               form_batch(spark, t.match_log, t.leagues, versions, features), f"{out}/_checkpoint")
-    return features.read()
+    teams = lambda rows: rows.select("league_id", "team").distinct()
+    if not newest_run(spark, f"{out}/archive"):
+        archive = merge_versions(t.match_log, spark.createDataFrame([], SCHEMAS["match_updates"]))
+        replace(_form(archive, teams(t.match_log), t.leagues, -1), f"{out}/archive")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(f"{out}/updates")
+        touched = teams(batch)
+        known = lambda rows: rows.join(touched, ["league_id", "team"], "left_semi")
+        versions = merge_versions(known(t.match_log), known(appended(spark, f"{out}/updates", schema_of("match_updates"))))
+        _form(versions, touched, t.leagues, batch_id).write.mode("append").parquet(f"{out}/form")
+
+    run_to_end(feed(spark, tables_dir, "match_updates"), apply, f"{out}/_checkpoint")
+    both = spark.read.parquet(newest_run(spark, f"{out}/archive")).unionByName(appended(spark, f"{out}/form", _FORM))
+    newest = latest_per_key(both, ["league_id", "team"], ["batch"])
+    return newest.select("league_id", "team", F.inline("matches")).select(*FORM_COLUMNS)
 
 
 # -- daily results with late rows set aside ---------------------------------------
@@ -130,56 +112,43 @@ def is_late(date: str = "date", scraped_at: str = "scraped_at", days: int = LATE
     return F.coalesce(F.col(scraped_at) > start + F.make_dt_interval(F.lit(days)), F.lit(False))
 
 
-def daily_batch(counts: VersionedTable, late_path: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_late", is_late())
-        rows.where("_late").drop("_late").write.mode("append").parquet(late_path)
-        r = F.col("result")
-        inc = rows.where(~F.col("_late")).groupBy("league_id", "date").agg(
-            F.count_if(r == "W").alias("wins"), F.count_if(r == "D").alias("draws"),
-            F.count_if(r == "L").alias("losses"),
-            F.count_if(r.isNull() | ~r.isin("W", "D", "L")).alias("unknown"))
-        base = counts.base_for(batch_id)
-        total = inc if base is None else base.unionByName(inc)
-        total = total.groupBy("league_id", "date").agg(
-            *[F.sum(c).cast("long").alias(c) for c in ["wins", "draws", "losses", "unknown"]])
-        counts.commit(total, batch_id)
-    return apply
+def _messages(spark: SparkSession, out_dir: str, late: bool) -> DataFrame:
+    """Messages of the daily results in ``out_dir`` that arrived in time or too late, each once."""
+    rows = appended(spark, f"{out_dir}/messages", schema_of("match_updates", ", late boolean"))
+    return rows.where(F.col("late") == late).drop("late").dropDuplicates(["update_id"])
 
 
 def late_updates(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows that arrived too late for the daily results kept in ``out_dir``. A batch that was
-    replayed after a stop may have stored its rows twice; each message is returned once."""
-    return spark.read.parquet(f"{out_dir}/late").dropDuplicates(["update_id"])
+    """Rows that arrived too late for the daily results kept in ``out_dir``."""
+    return _messages(spark, out_dir, late=True)
 
 
 def stream_daily_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Results per league and match day from the update stream; late rows go to their own table.
+    """Results per league and match day from the update stream, without rows that arrive too late.
 
-    Redeliveries are dropped by a streaming de-duplication on ``update_id``
-    (its state lives in the checkpoint), so counts are added exactly once.
+    The messages are stored apart by lateness, and a message that was delivered again counts once.
     """
     out = out_dir or fresh_path(spark, "stream-daily")
-    counts = VersionedTable(spark, f"{out}/counts")
-    stream = feed(spark, tables_dir, "match_updates").dropDuplicates(["update_id"])
-    run_to_end(stream, daily_batch(counts, f"{out}/late"), f"{out}/_checkpoint")
-    return counts.read()
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("late", is_late()).write.mode("append").partitionBy("late").parquet(f"{out}/messages")
 
-# -- latest successful page fetches -----------------------------------------------------
+    run_to_end(feed(spark, tables_dir, "match_updates"), apply, f"{out}/_checkpoint")
+    r = F.col("result")
+    return _messages(spark, out, late=False).groupBy("league_id", "date").agg(
+        F.count_if(r == "W").alias("wins"), F.count_if(r == "D").alias("draws"), F.count_if(r == "L").alias("losses"),
+        F.count_if(r.isNull() | ~r.isin("W", "D", "L")).alias("unknown"))
 
-def page_batch(table: VersionedTable):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = latest_pages(batch)
-        base = table.base_for(batch_id)
-        both = new if base is None else base.unionByName(new)
-        table.commit(latest_per_key(both, ["url"], ["fetched_at", "page_id"]), batch_id)
-    return apply
 
+# -- latest successful page fetches -----------------------------------------------------
 
 def incremental_page_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest status-200 fetch per url, maintained batch by batch as fetches land."""
+    """Latest status-200 fetch per url. Each batch appends its own latest fetches and reads no earlier page."""
     out = out_dir or fresh_path(spark, "page-ingest")
-    table = VersionedTable(spark, f"{out}/pages")
-    run_to_end(feed(spark, tables_dir, "crawl_pages"), page_batch(table), f"{out}/_checkpoint")
-    return table.read().select("url", "page_id", "fetched_at", "html")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        latest_pages(batch).write.mode("append").parquet(f"{out}/pages")
+
+    run_to_end(feed(spark, tables_dir, "crawl_pages"), apply, f"{out}/_checkpoint")
+    kept = appended(spark, f"{out}/pages", "url string, page_id bigint, fetched_at timestamp_ntz, html string")
+    return latest_pages(kept.withColumn("status", F.lit(200)))

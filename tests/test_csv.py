@@ -66,6 +66,12 @@ def test_export_match_csv_equals_archive(spark, scale):
     assert _multiset(tuple(r) for r in back.collect()) == _multiset(tuple(r) for r in ml.collect())
 
 
+def test_second_export_takes_the_place_of_the_first(spark, tmp_path):
+    for scale in ("odd", "sf0.001"):
+        back = csv_files.export_match_csv(spark, tables_dir(scale), str(tmp_path))
+        assert back.count() == Tables(spark, tables_dir(scale)).match_log.count()
+
+
 def _sheet(path, header, lines):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(",".join(header) + "\n")

@@ -14,11 +14,11 @@ import tempfile
 
 import pytest
 
+from pitchside.outputs import newest_run
 from pitchside.plans import crawl
 from pitchside.sources import pages
 from pitchside.sources.html import PageScanner, scan, table_grid
 from pitchside.sources.tables import SCHEMAS
-from pitchside.streaming.versioned import VersionedTable
 
 ROOT = "https://stats.example.test"
 SEASON_URL = f"{ROOT}/en/comps/9/Premier-League-Stats"
@@ -182,7 +182,9 @@ def test_match_table_is_replaced_by_a_second_run(spark, store, tmp_path):
     first = crawl.build_match_table(spark, store, out_dir=str(tmp_path)).collect()
     again = crawl.build_match_table(spark, store, out_dir=str(tmp_path)).collect()
     assert len(first) == 1 and again == first
-    assert VersionedTable(spark, str(tmp_path)).read().collect() == first
+    assert spark.read.parquet(newest_run(spark, f"{tmp_path}/matches")).collect() == first
+    rejects = spark.read.parquet(newest_run(spark, f"{tmp_path}/rejects"))
+    assert sorted(map(tuple, rejects.collect())) == sorted(map(tuple, crawl.crawl_rejects(spark, store).collect()))
 
 
 def test_crawl_rejects_give_first_reason(spark, store):
