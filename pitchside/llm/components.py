@@ -9,9 +9,14 @@ from pitchside.session import fresh_path
 
 
 def store(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which ends its lineage."""
+    """Write a table to the shared folder and read it back, which ends its lineage.
+
+    Spark removes shuffle files once their plans are collected as garbage. That is asked for here, as
+    a driver with little to do would otherwise keep the files of all earlier steps.
+    """
     path = fresh_path(frame.sparkSession, name)
     frame.write.parquet(path)
+    frame.sparkSession.sparkContext._jvm.System.gc()
     return frame.sparkSession.read.parquet(path)
 
 

@@ -70,7 +70,7 @@ class Text:
     """Tokens of a block: each text's words, then one end. ``context[k]`` is the hash of the k words
     before each, and ``place[k]`` where the key of these and the token is in ``keys``."""
 
-    def __init__(self, rows: pa.Table, held_out: tuple[int, int], order: int) -> None:
+    def __init__(self, rows: pa.Table, held_out: tuple[int, int], order: int, short: np.uint64) -> None:
         self.rows = rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         found = words.split_words(rows["text"], words.NOT_SPACE, lower=True)
         self.first = found.first + np.arange(len(found.first))
@@ -80,7 +80,7 @@ class Text:
         for k in range(1, order):
             context = np.roll(grams[-1], 1)
             context[self.first[:-1]] = _BEGIN
-            grams.append(words.mix(context * np.uint64(0xD6E8FEB86659FD93) + self.token) & ~_LEVEL | np.uint64(k))
+            grams.append(words.mix(context * np.uint64(0xD6E8FEB86659FD93) + self.token) & short & ~_LEVEL | np.uint64(k))
             self.context.append(context)
         self.keys, self.at, place = np.unique(np.concatenate(grams), return_index=True, return_inverse=True)
         self.place = place.reshape(order, -1)
@@ -135,7 +135,7 @@ def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray, order: int) -> pa.
 def _weigh(rows: pa.Table, keys: np.ndarray, row: np.ndarray, k: int) -> pa.Table:
     """For every context of ``k`` words the logarithms of its backoff weight and of the factor on its n-grams."""
     _, group = np.unique(keys, return_inverse=True)
-    kept, alone, count = (np.bincount(group, blocks.from_planes(rows[c], "<f8")) for c in ("kept", "alone", "count"))
+    kept, alone, count = (np.bincount(group, blocks.from_planes(rows[c], kind)) for c, kind in (("kept", "<f4"), ("alone", "<f4"), ("count", "<u8")))
     # At least one part in count + 1 is left for n-grams that were not seen.
     share, most = kept / np.maximum(count, 1), count / (count + 1)
     factor = np.where(share > most, most / np.maximum(share, 1e-300), 1.0)
@@ -163,14 +163,17 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if not 1 <= order <= 8:
         raise ValueError(f"order must be 1 to 8, not {order}")
     dealt, n = blocks.deal(docs.withColumn(id_col, F.col(id_col).cast("bigint")), id_col, text_col, block_bytes)
+    # Keys of several words have as many bits as it takes to number the corpus's n-grams, and 20 more: about one in a
+    # million shares its count with another. Single words keep all 64.
+    short = ~np.uint64(2 ** max(0, 44 - (n * block_bytes).bit_length()) - 1)
 
     def read(rows: pa.Table, given: pa.Table) -> tuple[Text, Counts, np.ndarray, np.ndarray]:
         """The block, what holds for the corpus, the count of each key and whether this block adds it up."""
         value = blocks.from_planes(_in_order(given, 0)["value"], "<u8")
-        return Text(rows, held_out, order), Counts.of(given["totals"][0].as_py()), (value >> np.uint64(1)).astype(np.int64), value & np.uint64(1) == 1
+        return Text(rows, held_out, order, short), Counts.of(given["totals"][0].as_py()), (value >> np.uint64(1)).astype(np.int64), value & np.uint64(1) == 1
 
     def ask_counts(block: int, rows: pa.Table) -> pa.Table:
-        text = Text(rows, held_out, order)
+        text = Text(rows, held_out, order, short)
         return blocks.requests(block, text.keys, n, count=text.counts())
 
     def ask_weights(rows: pa.Table, given: pa.Table, k: int) -> pa.Table:
@@ -180,7 +183,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         ours = np.flatnonzero(ours & (text.keys & _LEVEL == k))
         at = text.at[ours] - k * len(text.token)
         sums = {"kept": corpus.discount[k][np.minimum(count[ours], RELIABLE + 1)] * count[ours], "alone": text.chance(k - 1, corpus, count, given)[at], "count": count[ours]}
-        return blocks.requests(rows["block"][0].as_py(), first, n, **{c: np.bincount(place[at], v, len(first)) for c, v in sums.items()})
+        return blocks.requests(rows["block"][0].as_py(), first, n, **{c: np.bincount(place[at], v, len(first)).astype("<u8" if c == "count" else "<f4") for c, v in sums.items()})
 
     def score(rows: pa.Table, given: pa.Table) -> pa.Table:
         text, corpus, count, _ = read(rows, given)

@@ -103,9 +103,10 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``centre`` of every key it has: the member that shares the most keys with others."""
-    most = members.groupBy("key").agg(F.max(F.struct("n_keys", (-F.col("id")).alias("first"))).alias("most"))
-    return members.join(most, "key").select("id", (-F.col("most.first")).alias("centre")).where("id <> centre").distinct()
+    """Each ``id`` with the ``centre`` of every key it has: the member that shares the most keys with others. ``key`` is
+    null where these two are the only members, which leaves nobody else to compare."""
+    most = members.groupBy("key").agg(F.max(F.struct("n_keys", (-F.col("id")).alias("first"))).alias("most"), F.count("*").alias("n"))
+    return members.join(most, "key").select("id", (-F.col("most.first")).alias("centre"), F.when(F.col("n") > 2, F.col("key")).alias("key")).where("id <> centre").distinct()
 
 
 def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -126,12 +127,13 @@ def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFr
     least = apart.groupBy("centre").agg(F.min("w").alias("least"), F.min(F.when(F.col("outside"), F.col("w"))).alias("least_outside")).where("least_outside is not null")
     # How many of its rarest elements a set must show to partners outside, and one outside to any. A little more, for rounding.
     shown = lambda other: F.size("off") - F.ceil((F.col("w") + F.col(other)) / 2 - 1e-6) + 1
-    sized = apart.join(least, "centre").select("centre", "id", "component", "text", "outside", shown("least_outside").alias("few"),
+    sized = apart.join(least, "centre").select("centre", "id", "component", "text", "outside", F.size("off").alias("n_off"), shown("least_outside").alias("few"),
                                                shown("least").alias("many"), F.explode("off").alias("element"))
-    rare = sized.groupBy("centre", "element").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("centre", "id", "text").orderBy("n", "element")
-    ranked = store(sized.join(rare, ["centre", "element"]).withColumn("rank", F.row_number().over(order)).where(
-        "n > 1 and (rank <= few or outside and rank <= many)"), "rarest")
+    # Elements that no other set has come first in every order, so their number is all that is needed of them.
+    rare = sized.groupBy("centre", "element").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("centre", "id", "text")
+    place = F.row_number().over(own.orderBy("n", "element")) + F.col("n_off") - F.count("*").over(own)
+    ranked = store(sized.join(rare, ["centre", "element"]).withColumn("rank", place).where("rank <= few or outside and rank <= many"), "rarest")
     one = ranked.where("rank <= few").select("centre", "element", "id", "component")
     other = ranked.where("outside and rank <= many").select("centre", "element", F.col("id").alias("other"), F.col("component").alias("there"))
     return one.join(other, ["centre", "element"]).where("component <> there").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
@@ -153,6 +155,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         raise ValueError(f"percent must be 80 to 100, not {percent}")
     dealt, n = blocks.deal(docs.withColumn(id_col, F.col(id_col).cast("bigint")), id_col, text_col, block_bytes)
     limits = bands(Fraction(percent, 100))
+    # As many bits as it takes to number the corpus's signatures, and 16 more. Few meet another by chance then, and comparing the sets sorts that out.
+    short = ~np.uint64(2 ** max(0, 48 - (n * block_bytes).bit_length()) - 1)
 
     def read(rows: pa.Table) -> tuple:
         """The block in order of id, its sets, and for each the first document with an equal one."""
@@ -174,12 +178,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def ask(block: int, rows: pa.Table) -> pa.Table:
         _, elements, first, *_ = read(rows)
-        keys, count = np.unique(signatures(elements, first, limits)[0], return_counts=True)
+        keys, count = np.unique(signatures(elements, first, limits)[0] & short, return_counts=True)
         return blocks.requests(block, keys, n, again=(count > 1).astype(np.uint8))
 
     def describe(rows: pa.Table, given: pa.Table) -> pa.Table:
         rows, elements, first, use, same, size = read(rows)
         keys, owner = signatures(elements, first, limits)
+        keys &= short
         hit, _ = blocks.member(keys, np.sort(blocks.unpacked(given["keys"], "<u8")))
         keys, owner = keys[hit], owner[hit]
         by = np.argsort(owner, kind="stable")
@@ -212,12 +217,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # A group of near copies shares many keys. Comparing all with one centre of each key links most
     # of it without all its pairs. Where a centre's partners are still in different groups, what sets
     # them apart from the centre tells which of them may be similar to one another.
-    stars = store(_centres(members), "stars")
+    centred = store(_centres(members), "stars")
+    stars = centred.select("id", "centre").distinct()
     links = store(linked(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))), "links")
     groups = components(links)
-    named = stars.join(groups.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parted = named.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = named.join(parted, "centre", "left_semi")
+    named = centred.where("key is not null").join(groups.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parted = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = store(named.join(parted, "key", "left_semi").select("centre", "id", "component").distinct(), "apart")
     more = store(linked(_off_centre_pairs(apart, sets, percent)), "links")
     if not more.isEmpty():
         groups = components(links.union(more))
