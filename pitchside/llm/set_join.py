@@ -122,18 +122,19 @@ def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFr
     middle = sets.select(F.col("id").alias("centre"), F.col("n_shingles").alias("n_centre"), F.col("elements").alias("middle"))
     off = F.concat(F.array_except("elements", "middle"), F.array_except("middle", "elements"))
     apart = store(pairs.join(sets, "id").join(middle, "centre").withColumn("off", off).select(
-        "centre", "id", "component", "off", F.xxhash64("off").alias("text"), (F.size("off") - share * F.col("n_shingles")).alias("w"),
+        F.monotonically_increasing_id().alias("slot"), "centre", "id", "component", "off", F.size("off").alias("n_off"), (F.size("off") - share * F.col("n_shingles")).alias("w"),
         ((100 + percent) * F.size("off") > (100 - percent) * (F.col("n_shingles") + F.col("n_centre"))).alias("outside")), "differences")
     least = apart.groupBy("centre").agg(F.min("w").alias("least"), F.min(F.when(F.col("outside"), F.col("w"))).alias("least_outside")).where("least_outside is not null")
     # How many of its rarest elements a set must show to partners outside, and one outside to any. A little more, for rounding.
-    shown = lambda other: F.size("off") - F.ceil((F.col("w") + F.col(other)) / 2 - 1e-6) + 1
-    sized = apart.join(least, "centre").select("centre", "id", "component", "text", "outside", F.size("off").alias("n_off"), shown("least_outside").alias("few"),
-                                               shown("least").alias("many"), F.explode("off").alias("element"))
-    # Elements that no other set has come first in every order, so their number is all that is needed of them.
-    rare = sized.groupBy("centre", "element").agg(F.count("*").alias("n")).where("n > 1")
-    own = Window.partitionBy("centre", "id", "text")
-    place = F.row_number().over(own.orderBy("n", "element")) + F.col("n_off") - F.count("*").over(own)
-    ranked = store(sized.join(rare, ["centre", "element"]).withColumn("rank", place).where("rank <= few or outside and rank <= many"), "rarest")
+    shown = lambda other: F.col("n_off") - F.ceil((F.col("w") + F.col(other)) / 2 - 1e-6) + 1
+    sized = apart.join(least, "centre").select("slot", "id", "component", "outside", "n_off", shown("least_outside").alias("few"), shown("least").alias("many"))
+    # One row for each element, so nothing else goes along. Those that no other set has come first in every order, and their number is all that is needed of them.
+    spread = apart.join(least, "centre", "left_semi").select("centre", "slot", F.explode("off").alias("element"))
+    rare = spread.groupBy("centre", "element").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("slot")
+    place = F.row_number().over(own.orderBy("n", "element")) - F.count("*").over(own)
+    ranked = spread.join(rare, ["centre", "element"]).withColumn("place", place).join(sized, "slot").withColumn("rank", F.col("place") + F.col("n_off"))
+    ranked = store(ranked.where("rank <= few or outside and rank <= many").select("centre", "element", "id", "component", "outside", "rank", "few", "many"), "rarest")
     one = ranked.where("rank <= few").select("centre", "element", "id", "component")
     other = ranked.where("outside and rank <= many").select("centre", "element", F.col("id").alias("other"), F.col("component").alias("there"))
     return one.join(other, ["centre", "element"]).where("component <> there").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
