@@ -3,7 +3,8 @@
 A tolerant parser keeps the open elements, closing those whose end tags pages leave
 out. Text goes to the innermost table cell or the page itself: blocks start on new
 lines, paragraphs are set apart, list items are marked and indented, and the cells of
-a table line up in columns.
+a table line up in columns. Cells keep their own blocks, so a page that is laid out in a
+table reads like any other.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import takewhile, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_STYLE = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([a-z-]+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 #: The end of a tag whose slash belongs to an attribute's value.
 _SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"'>]+/>\Z""")
@@ -39,6 +41,10 @@ BLOCKS = APART | {"html", "body", "div", "article", "section", "nav", "header",
                   "form", "fieldset", "legend", "figcaption", "details", "summary", "dialog", "center", "option", "thead", "tbody", "tfoot"}
 _ROWS, _CELLS = {"tr"}, {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot"}
+#: Columns are padded to at most this width, so one long cell does not widen every row.
+WIDEST_COLUMN = 120
+#: Whether an element is shown. Invisible ones take up their place and may hold visible ones; nothing in an absent one shows.
+SHOWN, INVISIBLE, ABSENT = range(3)
 #: What a start tag closes, and the elements beyond which it doesn't look.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select", "datalist"}),
@@ -78,41 +84,75 @@ class Flow:
 
 
 class Element:
-    """``drawing``: "svg" in a drawing, "text" in text of one, otherwise empty."""
+    """``drawing``: "svg" in a drawing, "text" in text of one, otherwise empty. ``count``: items of a list, columns
+    of a cell. ``height``: rows that a cell goes down. ``summary``: how a closed ``details`` shows its first summary.
 
-    __slots__ = ("block", "count", "drawing", "hidden", "name", "rows")
+    A table has ``rows`` of cells, and in ``free`` the row from which each column is free of cells that reach down.
+    """
 
-    def __init__(self, name: str, hidden: bool, drawing: str = "", block: bool = False) -> None:
-        self.name, self.hidden, self.drawing, self.block, self.count, self.rows = name, hidden, drawing, block, 0, []
+    __slots__ = ("block", "count", "drawing", "free", "height", "hidden", "name", "rows", "summary")
 
+    def __init__(self, name: str, hidden: int, drawing: str = "", block: bool = False) -> None:
+        self.name, self.hidden, self.drawing, self.block = name, hidden, drawing, block
+        self.count, self.height, self.rows, self.free, self.summary = 0, 1, [], {}, ABSENT
 
-def _aligned(rows: list[list[str]]) -> str:
-    """Cells side by side, every column as wide as its widest cell."""
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(cell.ljust(w) for cell, w in zip(r, widths)).rstrip() for r in rows)
+    def put(self, text: str, cell: Element) -> None:
+        """Add a cell to the last row of this table, in the first columns that are free."""
+        at, row = len(self.rows) - 1, self.rows[-1]
+        while self.free.get(len(row), 0) > at:
+            row.append("")
+        self.free.update(dict.fromkeys(range(len(row), len(row) + cell.count), at + cell.height))
+        row += [text] + [""] * (cell.count - 1)
+
+
+def _span(value: str | None, most: int) -> int:
+    """The number of columns or rows that an attribute gives; 1 if it gives none."""
+    return min(int(value), most) if value and value.isdecimal() and len(value) < 10 else 1
+
+
+def _laid_out(rows: list[list[str]]) -> str:
+    """Cells side by side, every column as wide as its widest cell. The cells of a row in which one has several
+    paragraphs come one after the other instead."""
+    prose = [any("\n\n" in cell for cell in row) for row in rows]
+    widths: list[int] = []
+    for row in (r for r, long in zip(rows, prose) if not long):
+        widths += [0] * (len(row) - len(widths))
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], *(min(len(line), WIDEST_COLUMN) for line in cell.split("\n")))
+    out = []
+    for i, (row, long) in enumerate(zip(rows, prose)):
+        if i:
+            out.append("\n\n" if long or prose[i - 1] else "\n")
+        if long:
+            out.append("\n\n".join(filter(None, row)))
+        else:
+            lines = zip_longest(*(cell.split("\n") for cell in row), fillvalue="")
+            out.append("\n".join("  ".join(part.ljust(w) for part, w in zip(line, widths)).rstrip() for line in lines))
+    return "".join(out)
 
 
 def visible_text(html: str) -> str:
     """The text that a page shows, without scripts, comments and hidden elements."""
-    stack, flows = [Element("", False)], [Flow()]
+    stack, flows = [Element("", SHOWN)], [Flow()]
 
     def indent() -> str:
-        return "  " * max(0, sum(e.name in ("ul", "ol", "menu", "blockquote") for e in stack) - 1)
+        """That of the innermost cell or the page; a table is indented as a whole."""
+        inner = takewhile(lambda e: e.name not in _CELLS, reversed(stack))
+        return "  " * max(0, sum(e.name in ("ul", "ol", "menu", "blockquote") for e in inner) - 1)
 
     def close() -> None:
         element = stack.pop()
         if element.name in _CELLS:
-            cell = " ".join(flows.pop().text().split("\n"))
-            rows = next((e.rows for e in reversed(stack) if e.name == "table"), None)
-            if rows and not element.hidden:
-                rows[-1].append(_SPACE.sub(" ", cell).strip())
-                rows[-1].extend([""] * (element.count - 1))
-        elif element.name == "table" and not element.hidden:
-            if table := _aligned([r for r in element.rows if any(r)]):
+            text = flows.pop().text().strip()
+            table = next((e for e in reversed(stack) if e.name == "table"), None)
+            if table is not None and table.rows and element.hidden != ABSENT:
+                table.put(text, element)
+        elif element.name == "table" and element.hidden != ABSENT:
+            if table := _laid_out([r for r in element.rows if any(r)]):
                 flows[-1].apart(2)
                 flows[-1].add(table, indent(), True)
             flows[-1].apart(2)
-        elif element.block and not element.hidden:
+        elif element.block and element.hidden != ABSENT:
             flows[-1].apart(2 if element.name in APART and not (element.name in ("ul", "ol") and indent()) else 1)
 
     def close_to(names: set[str], stops: set[str]) -> None:
@@ -151,10 +191,17 @@ def visible_text(html: str) -> str:
         if name in _CLOSES_P:
             close_to({"p"}, {"td", "th", "table", "button", "object", "foreignobject"})
         given = {a.lower(): b or c or d for a, b, c, d in _ATTRIBUTE.findall(found[3][:-1])} if len(found[3]) > 1 else {}
-        hidden = stack[-1].hidden or name in NEVER_SHOWN or "hidden" in given or bool(_HIDING.search(given.get("style", ""))) or name == "dialog" and "open" not in given
-        inside = stack[-1].drawing
-        if inside:
-            hidden |= name in UNDRAWN or given.get("display") == "none" or given.get("visibility") in ("hidden", "collapse")
+        outer, inside = stack[-1], stack[-1].drawing
+        hidden = outer.hidden
+        if name == "summary" and outer.summary != ABSENT:
+            hidden, outer.summary = outer.summary, ABSENT
+        # Of several values the last counts, and in drawings a style before an attribute.
+        style = {c: given[c] for c in ("display", "visibility") if inside and c in given} | dict(_STYLE.findall(given.get("style", "").lower()))
+        if name in NEVER_SHOWN or "hidden" in given or style.get("display") == "none" or name == "dialog" and "open" not in given or inside and name in UNDRAWN:
+            hidden = ABSENT
+        elif hidden != ABSENT and style.get("visibility") in ("visible", "hidden", "collapse"):
+            hidden = SHOWN if style["visibility"] == "visible" else INVISIBLE
+        closed = name == "details" and "open" not in given
         if (inside or name == "svg") and found[3].endswith("/>") and not _SLASH_IN_VALUE.search(found[3]):
             continue
         if name in VOID:
@@ -164,7 +211,9 @@ def visible_text(html: str) -> str:
                 flows[-1].apart(2)
             continue
         drawing = "svg" if name == "svg" else "" if name in _PAGE_IN_DRAWING else name if inside and name == "text" else inside
-        element = Element(name, hidden, drawing, name in BLOCKS or bool(inside) and name in _DRAWN_BLOCKS)
+        element = Element(name, ABSENT if closed else hidden, drawing, name in BLOCKS or bool(inside) and name in _DRAWN_BLOCKS)
+        if closed:
+            element.summary = hidden
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)
@@ -176,11 +225,13 @@ def visible_text(html: str) -> str:
         if name in _CELLS:
             if table is not None and not table.rows:
                 table.rows.append([])
-            span = given.get("colspan", "1")
-            element.count = min(int(span), 1000) if span.isdecimal() and int(span) else 1
+            # A height of 0 reaches to the end of the section.
+            element.count, element.height = max(1, _span(given.get("colspan"), 1000)), _span(given.get("rowspan"), 65534) or 65534
             flows.append(Flow())
         elif name == "tr" and table is not None:
             table.rows.append([])
+        elif name in _SECTIONS and table is not None:
+            table.free.clear()
         elif name == "li" and not hidden:
             outer = next((e for e in reversed(stack) if e.name in ("ul", "ol", "menu")), stack[0])
             outer.count += 1

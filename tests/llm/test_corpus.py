@@ -299,6 +299,36 @@ def test_pages_keep_text_despite_missing_or_stray_tags(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    # Cells that reach down keep their columns, up to the end of their section.
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>a<td rowspan=2 colspan=2>b<td>c<tr><td>d<td>e</table>", "a  b    c\nd       e"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d</table>", "a  b\n   c\nd"),
+    # A page laid out in a table keeps its blocks.
+    ("<table><tr><td><ul><li>x<li>y</ul><td><h1>h</h1><p>one<p>two<tr><td>a<td>b</table>", "- x\n- y\n\nh\n\none\n\ntwo\n\na  b"),
+    ("<table><tr><td>a<br>bb<td>c<br>d<br>e<tr><td>f<td>g</table>", "a   c\nbb  d\n    e\nf   g"),
+    ("<ul><li>x<ul><li>y<table><tr><td><ol><li>z</ol></table></ul></ul>", "- x\n  - y\n\n  1. z"),
+    ("<table><tr><td>a<td><table><tr><td>b<td>c<tr><td>dd<td>e</table></table>", "a  b   c\n   dd  e"),
+    # One long cell does not widen the others.
+    (f"<table><tr><td>{'x' * 5000}<td>a<tr><td>b<td>c</table>", f"{'x' * 5000}  a\nb{' ' * 121}c"),
+])
+def test_tables_keep_columns_and_blocks(page, text):
+    assert html_text.visible_text(page) == text
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ("a<details><summary>more</summary>no<p>no<summary>no</summary></details>b", "a\nmore\nb"),
+    ("<details open><summary>more</summary>one<p>two</details>", "more\none\n\ntwo"),
+    ("<details style='display:none'><summary>no</summary></details>a", "a"),
+    ("<div hidden><details><summary>no</summary></details></div>a", "a"),
+    ("<p style='visibility:hidden'>no <b style='visibility: Visible'>one</b> no</p>", "one"),
+    ("<p style='display:none'>no <b style='visibility:visible'>no</b></p>a", "a"),
+    ("<p style='backface-visibility:hidden'>one</p><p style='display:none;display:block'>two</p>", "one\n\ntwo"),
+])
+def test_hidden_parts_of_pages(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_pipeline_decides_row_by_row(spark, tmp_path):
     """Repeated rows, different texts with one id, and rows without an id."""
     a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
