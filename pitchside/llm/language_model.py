@@ -197,11 +197,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     asked = blocks.each_block(dealt, ask_counts, "bucket int, block int, keys binary, count binary")
     counted = blocks.each_bucket(asked, partial(_count, order=order), "bucket int, block int, kind int, value binary, stats array<bigint>")
     totals = counted.agg(F.array(*(F.sum(F.col("stats")[i]) for i in range(order * _PER_ORDER))).alias("totals"))  # one row
-    known = counted.drop("stats").withColumn("totals", totals.scalar())
+    # Answers go to their blocks once. Each later step takes them from there, so nothing stands between this shuffle and its use.
+    known = counted.drop("stats").repartition("block").withColumn("totals", totals.scalar())
     for k in range(1, order):
         weights = blocks.each_block_with(dealt, known, partial(ask_weights, k=k), "bucket int, block int, keys binary, kept binary, alone binary, count binary")
         weighed = blocks.each_bucket(weights, partial(_weigh, k=k), "bucket int, block int, kind int, value binary")
-        known = known.unionByName(weighed.withColumn("totals", totals.scalar()))
+        known = known.unionByName(weighed.repartition("block").withColumn("totals", totals.scalar()))
     return blocks.each_block_with(dealt, known, score,
                                   f"`{id_col}` bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
 
