@@ -7,7 +7,9 @@ each such context that makes all its probabilities sum to one. This goes on down
 words alone, which are discounted alike, for one unknown word.
 
 Counts and weights live in tables partitioned by the hash of the n-gram. No task or
-machine holds a whole table: blocks of documents ask for what they need.
+machine holds a whole table: blocks of documents ask for what they need. Words that stand
+together in one block only are followed by the same words there as in the whole corpus, so the
+block works out their weight by itself.
 """
 
 from __future__ import annotations
@@ -66,6 +68,31 @@ class Counts:
         return np.where(count > 0, self.discount[0][np.minimum(count, RELIABLE + 1)] * count * self.spread, self.unseen)
 
 
+@dataclass
+class Known:
+    """What a block was told: how often the corpus has each key, whether this block adds it up, and whether no other block has it."""
+
+    corpus: Counts
+    count: np.ndarray
+    ours: np.ndarray
+    alone: np.ndarray
+    given: pa.Table
+
+    @staticmethod
+    def of(given: pa.Table) -> Known:
+        value = blocks.from_planes(_in_order(given, 0)["value"], "<u8")
+        return Known(Counts.of(given["totals"][0].as_py()), (value >> np.uint64(2)).astype(np.int64), value & np.uint64(1) == 1, value & np.uint64(2) == 2, given)
+
+
+def backoff(kept: np.ndarray, alone: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The backoff weight of contexts and the factor on their n-grams, from the discounted counts of these, the
+    probabilities of their last words after one word less, and their counts."""
+    # At least one part in count + 1 is left for n-grams that were not seen.
+    share, most = kept / np.maximum(count, 1), count / (count + 1)
+    factor = np.where(share > most, most / np.maximum(share, 1e-300), 1.0)
+    return np.stack([np.where(count > 0, (1 - share * factor) / np.maximum(1 - alone, 1e-12), 1.0), factor])
+
+
 class Text:
     """Tokens of a block: each text's words, then one end. ``context[k]`` is the hash of the k words
     before each, and ``place[k]`` where the key of these and the token is in ``keys``."""
@@ -90,18 +117,33 @@ class Text:
         learn = np.repeat(~self.held_out, np.diff(self.first)).astype(np.float64)
         return np.bincount(self.place.ravel(), np.tile(learn, len(self.place)), len(self.keys)).astype(np.uint64)
 
-    def chance(self, k: int, corpus: Counts, count: np.ndarray, given: pa.Table) -> np.ndarray:
+    def contexts(self, k: int, known: Known, less: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        """The distinct contexts of ``k`` words, that of every token, whether other blocks have them too, and the
+        sums that :func:`backoff` needs over n-grams that this block adds up. ``less``: probabilities after one word less."""
+        first, at, place = np.unique(self.context[k], return_index=True, return_inverse=True)
+        alone = np.roll(known.alone[self.place[k - 1]], 1)
+        alone[self.first[:-1]] = False
+        # N-grams by their first occurrence in the block.
+        ours = np.flatnonzero(known.ours & (self.keys & _LEVEL == k))
+        token, count = self.at[ours] - k * len(self.token), known.count[ours]
+        sums = {"kept": known.corpus.discount[k][np.minimum(count, RELIABLE + 1)] * count, "alone": less[token], "count": count}
+        return first, place, ~alone[at], {name: np.bincount(place[token], v, len(first)) for name, v in sums.items()}
+
+    def chance(self, k: int, known: Known) -> np.ndarray:
         """Probability of every token after the ``k`` words before it."""
-        own = count[self.place[k]]
+        own = known.count[self.place[k]]
         if not k:
-            return corpus.alone(own)
+            return known.corpus.alone(own)
         # A text's first word follows its begin, which is as frequent as ends are.
-        before = np.roll(count[self.place[k - 1]], 1)
-        before[self.first[:-1]] = count[self.place[0][self.first[1:] - 1]]
-        weights = blocks.from_planes(_in_order(given, k)["value"], "<u8").view("<f4").reshape(-1, 2)
-        back, factor = 10 ** weights[np.unique(self.context[k], return_inverse=True)[1]].T.astype(np.float64)
-        seen = corpus.discount[k][np.minimum(own, RELIABLE + 1)] * own / np.maximum(before, 1) * factor
-        return np.where(own > 0, seen, back * self.chance(k - 1, corpus, count, given))
+        before = np.roll(known.count[self.place[k - 1]], 1)
+        before[self.first[:-1]] = known.count[self.place[0][self.first[1:] - 1]]
+        less = self.chance(k - 1, known)
+        _, place, shared, sums = self.contexts(k, known, less)
+        weights = backoff(**sums)
+        weights[:, shared] = 10 ** blocks.from_planes(_in_order(known.given, k)["value"], "<u8").view("<f4").reshape(-1, 2).T.astype(np.float64)
+        back, factor = weights[:, place]
+        seen = known.corpus.discount[k][np.minimum(own, RELIABLE + 1)] * own / np.maximum(before, 1) * factor
+        return np.where(own > 0, seen, back * less)
 
 
 def _in_order(given: pa.Table, kind: int) -> pa.Table:
@@ -110,7 +152,7 @@ def _in_order(given: pa.Table, kind: int) -> pa.Table:
 
 
 def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray, order: int) -> pa.Table:
-    """Corpus count of every key, doubled, plus one for the one block that is to add up the key."""
+    """Corpus count of every key, times four, plus one for the one block that is to add up the key and two if no other block has it."""
     own = blocks.from_planes(rows["count"], "<u8")
     by = np.argsort(keys, kind="stable")
     start = np.ones(len(keys), bool)
@@ -118,7 +160,7 @@ def _count(rows: pa.Table, keys: np.ndarray, row: np.ndarray, order: int) -> pa.
     group = np.cumsum(start) - 1
     total = np.add.reduceat(own[by], np.flatnonzero(start))
     out = np.empty(len(keys), np.uint64)
-    out[by] = total[group] * np.uint64(2)
+    out[by] = total[group] * np.uint64(4) + np.uint64(2) * (np.bincount(group) == 1)[group].astype(np.uint64)
     learnt = np.flatnonzero(own[by] > 0)
     out[by[learnt[np.unique(group[learnt], return_index=True)[1]]]] += np.uint64(1)
     stats = []
@@ -136,11 +178,7 @@ def _weigh(rows: pa.Table, keys: np.ndarray, row: np.ndarray, k: int) -> pa.Tabl
     """For every context of ``k`` words the logarithms of its backoff weight and of the factor on its n-grams."""
     _, group = np.unique(keys, return_inverse=True)
     kept, alone, count = (np.bincount(group, blocks.from_planes(rows[c], kind)) for c, kind in (("kept", "<f4"), ("alone", "<f4"), ("count", "<u8")))
-    # At least one part in count + 1 is left for n-grams that were not seen.
-    share, most = kept / np.maximum(count, 1), count / (count + 1)
-    factor = np.where(share > most, most / np.maximum(share, 1e-300), 1.0)
-    back = np.where(count > 0, (1 - share * factor) / np.maximum(1 - alone, 1e-12), 1.0)
-    value = np.stack([np.log10(back), np.log10(factor)], 1).astype(np.float32)[group]
+    value = np.log10(backoff(kept, alone, count)).T.astype(np.float32)[group]
     cuts = np.searchsorted(row, np.arange(len(rows) + 1))
     return pa.table({"bucket": rows["bucket"], "block": rows["block"], "kind": pa.array(np.full(len(rows), k, np.int32)),
                      "value": pa.array([blocks.planes(np.ascontiguousarray(value[a:b]).view("<u8").ravel()) for a, b in zip(cuts, cuts[1:])], pa.binary())})
@@ -167,29 +205,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # million shares its count with another. Single words keep all 64.
     short = ~np.uint64(2 ** max(0, 44 - (n * block_bytes).bit_length()) - 1)
 
-    def read(rows: pa.Table, given: pa.Table) -> tuple[Text, Counts, np.ndarray, np.ndarray]:
-        """The block, what holds for the corpus, the count of each key and whether this block adds it up."""
-        value = blocks.from_planes(_in_order(given, 0)["value"], "<u8")
-        return Text(rows, held_out, order, short), Counts.of(given["totals"][0].as_py()), (value >> np.uint64(1)).astype(np.int64), value & np.uint64(1) == 1
-
     def ask_counts(block: int, rows: pa.Table) -> pa.Table:
         text = Text(rows, held_out, order, short)
         return blocks.requests(block, text.keys, n, count=text.counts())
 
     def ask_weights(rows: pa.Table, given: pa.Table, k: int) -> pa.Table:
-        text, corpus, count, ours = read(rows, given)
-        first, place = np.unique(text.context[k], return_inverse=True)
-        # N-grams that this block adds up, by their first occurrence in it.
-        ours = np.flatnonzero(ours & (text.keys & _LEVEL == k))
-        at = text.at[ours] - k * len(text.token)
-        sums = {"kept": corpus.discount[k][np.minimum(count[ours], RELIABLE + 1)] * count[ours], "alone": text.chance(k - 1, corpus, count, given)[at], "count": count[ours]}
-        return blocks.requests(rows["block"][0].as_py(), first, n, **{c: np.bincount(place[at], v, len(first)).astype("<u8" if c == "count" else "<f4") for c, v in sums.items()})
+        text, known = Text(rows, held_out, order, short), Known.of(given)
+        first, _, shared, sums = text.contexts(k, known, text.chance(k - 1, known))
+        return blocks.requests(rows["block"][0].as_py(), first[shared], n, **{c: v[shared].astype("<u8" if c == "count" else "<f4") for c, v in sums.items()})
 
     def score(rows: pa.Table, given: pa.Table) -> pa.Table:
-        text, corpus, count, _ = read(rows, given)
-        alone = count[text.place[0]]
+        text, known = Text(rows, held_out, order, short), Known.of(given)
+        corpus, alone = known.corpus, known.count[text.place[0]]
         base = np.log10((alone + 1) / (corpus.tokens + corpus.distinct + 1))
-        value = np.log10(text.chance(order - 1, corpus, count, given))
+        value = np.log10(text.chance(order - 1, known))
         add = lambda x: np.add.reduceat(x, text.first[:-1])
         return pa.table({id_col: text.rows["id"], "held_out": text.held_out, "n_tokens": np.diff(text.first), "n_known": add((alone > 0).astype(np.int64)),
                          "train_tokens": np.full(len(rows), corpus.tokens), "base_score": add(base), "score": add(value)})
