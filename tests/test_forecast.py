@@ -188,3 +188,18 @@ def test_venue_matters_most(spark, archive_dir):
     got = {r.predictor: r for r in forecast.predictor_importance(spark, archive_dir).collect()}
     assert set(got) == set(forecast.FORM) and len({(r.n_test, r.precision) for r in got.values()}) == 1
     assert max(got.values(), key=lambda r: r.loss).predictor == "venue_code" and got["venue_code"].loss > 0.3
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark, archive_dir, monkeypatch):
+    sizes = []
+
+    class Learner:
+        def fit(self, data):
+            sizes.extend(data.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+
+    monkeypatch.setattr(forecast, "forest", Learner)
+    monkeypatch.setattr(forecast, "TASK_ROWS", 100)
+    rows = forecast.schedule_rows(spark, archive_dir)
+    forecast.fit(rows, forecast.SCHEDULE, ["league_id", "team", "date"])
+    # Rows are dealt by hash, so tasks differ a little.
+    assert sum(sizes) == rows.count() == 1800 and len(sizes) == 18 and max(sizes) < 150
