@@ -32,6 +32,13 @@ def test_folder_of_part_files_gives_the_rows_of_one_file(spark, folder_tables, j
     assert _rows(job(spark, folder_tables)) == _rows(job(spark, tables_dir()))
 
 
+def test_small_files_share_a_batch(spark, folder_tables, tmp_path):
+    for job in (feeds.stream_form_updates, monitor.monitor_forecasts):
+        out = str(tmp_path / job.__name__)
+        job(spark, folder_tables, out)
+        assert [f for f in os.listdir(f"{out}/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
 def test_second_run_reads_only_new_files(spark, tmp_path):
     updates = spark.read.parquet(os.path.join(tables_dir(), "match_updates.parquet"))
     table, out = str(tmp_path / "match_updates.parquet"), str(tmp_path / "out")
