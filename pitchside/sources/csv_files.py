@@ -10,7 +10,9 @@ Two dialects:
   column holding the row index, empty fields and the tokens ``NA``, ``N/A``,
   ``null`` and ``NaN`` for missing values -- is read into declared types.
 
-Spark writes a folder of part files, one per partition, in parallel.
+Spark writes a folder of part files in parallel.  Quoted fields may hold line
+breaks, so a file can only be read from its start, by one task.  Part files
+therefore end after ``FILE_ROWS`` rows.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pitchside.sources.tables import MATCH_FIELDS, SCHEMAS, Tables
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 SHEET_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Rows of a part file, about 50 MB of matches.
+FILE_ROWS = 250_000
 NULL_TOKENS = ["", "NA", "N/A", "null", "NaN"]
 
 _EXACT = {
@@ -41,7 +45,7 @@ _EMPTY_MARK = "\ue000\ue001"
 def write_match_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header. ``path`` must not exist yet."""
     opts = {k: v for k, v in _EXACT.items() if v is not None}
-    df.write.options(**opts).csv(path)
+    df.write.options(**opts, maxRecordsPerFile=FILE_ROWS).csv(path)
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -72,6 +72,15 @@ def test_second_export_takes_the_place_of_the_first(spark, tmp_path):
         assert back.count() == Tables(spark, tables_dir(scale)).match_log.count()
 
 
+def test_part_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILE_ROWS", 4)
+    rows, path = _odd_rows(), str(tmp_path / "out")
+    csv_files.write_match_csv(spark.createDataFrame(rows, SCHEMAS["match_log"]).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    back = csv_files.read_exact_csv(spark, path, SCHEMAS["match_log"]).collect()
+    assert _multiset(tuple(r) for r in back) == _multiset(rows)
+
+
 def _sheet(path, header, lines):
     with open(path, "w", encoding="utf-8") as fh:
         fh.write(",".join(header) + "\n")
