@@ -203,3 +203,12 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, archive_dir, monkeypat
     forecast.fit(rows, forecast.SCHEDULE, ["league_id", "team", "date"])
     # Rows are dealt by hash, so tasks differ a little.
     assert sum(sizes) == rows.count() == 1800 and len(sizes) == 18 and max(sizes) < 150
+
+
+def test_league_models_read_only_their_league(spark, archive_dir, monkeypatch, capsys):
+    rows, fit = [], forecast.fit
+    monkeypatch.setattr(forecast, "fit", lambda train, *args, **params: rows.append(train) or fit(train, *args, **params))
+    forecast.per_league_forecast(spark, archive_dir)
+    for train in rows:
+        train.explain()
+    assert len(rows) == capsys.readouterr().out.count("PartitionFilters: [isnotnull(league_id") == 2
