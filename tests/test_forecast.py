@@ -212,3 +212,19 @@ def test_league_models_read_only_their_league(spark, archive_dir, monkeypatch, c
     for train in rows:
         train.explain()
     assert len(rows) == capsys.readouterr().out.count("PartitionFilters: [isnotnull(league_id") == 2
+
+
+def test_years_hold_their_rows_one_after_another(spark, archive_dir, monkeypatch):
+    held, most, precision_after = [], [], forecast.precision_after
+
+    def recorded(*args, **params):
+        held.append(1)
+        most.append(len(held))
+        try:
+            return precision_after(*args, **params)
+        finally:
+            held.pop()
+
+    monkeypatch.setattr(forecast, "precision_after", recorded)
+    assert forecast.yearly_backtest(spark, archive_dir).count() == len(most) == 3
+    assert max(most) == 1
