@@ -21,6 +21,8 @@ from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 from pitchside.llm import blocks, words
 
 BUCKETS = 1 << 17
+#: Most bytes of text that are looked at together. Their arrays take up to fifty times as much memory.
+SLICE_BYTES = 2 << 20
 _RUNS = (3, 5)
 _REPEATED = np.uint64(77)
 
@@ -107,7 +109,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, "text"):
+            for part in words.slices(batch, "text", SLICE_BYTES):
                 yield pa.RecordBatch.from_arrays([part["id"], part["label"], pa.array(bucket_counts(part["text"]), pa.binary())], names=["id", "label", "counts"])
 
     chosen = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
@@ -120,17 +122,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return train(rows["counts"].to_pylist(), rows["label"].to_numpy())
 
 
+def scored(model: QualityModel, batch: pa.RecordBatch, text_col: str, score_col: str) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices, with the score of each text."""
+    for part in words.slices(batch, text_col, SLICE_BYTES):
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(model.score(part[text_col]))], names=[*part.schema.names, score_col])
+
+
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """``docs`` with the quality of each whole text, 0 to 1, in ``score_col``, which replaces any
     column of that name. Null counts as empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in words.slices(batch, text_col):
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(model.score(part[text_col]))], names=[*kept, score_col])
+            yield from scored(model, batch, text_col, score_col)
 
     docs = docs.drop(score_col)
-    kept = docs.columns
     return docs.mapInArrow(run, StructType([*docs.schema, StructField(score_col, DoubleType())]))
 
 
