@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchside.session import fresh_path
 
 
-def store(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, which ends its lineage.
+def store(frame: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write a table to the shared folder, or to a new place in ``folder``, and read it back, which ends its lineage.
 
     Spark removes shuffle files once their plans are collected as garbage. That is asked for here, as
-    a driver with little to do would otherwise keep the files of all earlier steps.
+    a driver with little to do would otherwise keep the files of all earlier steps. The table is opened
+    first: Spark may hold the plan of the last write until it has something else to do.
     """
-    path = fresh_path(frame.sparkSession, name)
+    path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}" if folder else fresh_path(frame.sparkSession, name)
     frame.write.parquet(path)
+    stored = frame.sparkSession.read.parquet(path)
     frame.sparkSession.sparkContext._jvm.System.gc()
-    return frame.sparkSession.read.parquet(path)
+    return stored
 
 
 def components(links: DataFrame) -> DataFrame:

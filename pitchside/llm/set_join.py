@@ -24,8 +24,14 @@ from pyspark.sql import functions as F
 
 from pitchside.llm import blocks, words
 from pitchside.llm.components import components, store
+from pitchside.outputs import remove_own
+from pitchside.session import fresh_path
 
 _SIZES = 2**40
+#: Numbers in an outline, which has how many elements of a set fall into each of so many bins.
+_BINS = 256
+#: Most partners of a centre, and most elements of one, that are compared all with all by outline. Outlines of larger sets tell little.
+_PARTNERS, _OUTLINED = 1000, 2000
 
 
 def bands(threshold: Fraction) -> list[tuple[int, int]]:
@@ -102,6 +108,30 @@ def signatures(elements: np.ndarray, first: np.ndarray, limits: list[tuple[int,
     return np.concatenate(keys), np.concatenate(owner)
 
 
+def outlines(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many elements of each set fall into each bin. Two sets differ in at least as many elements as their outlines do."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    bins = (words.mix(elements) % np.uint64(_BINS)).astype(np.int64)
+    return np.minimum(np.bincount(owner * _BINS + bins, minlength=(len(first) - 1) * _BINS), 2**15 - 1).astype(np.int16).reshape(-1, _BINS)
+
+
+def _partners_alike(partners: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a ``centre``'s partners in different components whose outlines allow that they are similar."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        ids, component, size = (rows[c].to_numpy() for c in ("id", "component", "n_shingles"))
+        outline = rows["outline"].combine_chunks().flatten().to_numpy().reshape(-1, _BINS)
+        a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for i in range(len(ids) - 1):
+            differ = np.abs(outline[i + 1:] - outline[i]).sum(1, dtype=np.int64)
+            near = i + 1 + np.flatnonzero((component[i + 1:] != component[i]) & ((100 + percent) * differ <= (100 - percent) * (size[i + 1:] + size[i])))
+            a.append(np.minimum(ids[near], ids[i]))
+            b.append(np.maximum(ids[near], ids[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return partners.select("centre", "id", "component", "n_shingles", "outline").groupBy("centre").applyInArrow(compare, "a bigint, b bigint")
+
+
 def _centres(members: DataFrame) -> DataFrame:
     """Each ``id`` with the ``centre`` of every key it has: the member that shares the most keys with others. ``key`` is
     null where these two are the only members, which leaves nobody else to compare."""
@@ -109,7 +139,7 @@ def _centres(members: DataFrame) -> DataFrame:
     return members.join(most, "key").select("id", (-F.col("most.first")).alias("centre"), F.when(F.col("n") > 2, F.col("key")).alias("key")).where("id <> centre").distinct()
 
 
-def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int, steps: str) -> DataFrame:
     """Pairs (a, b) of sets that may be similar although one of them is not similar to their centre.
 
     ``pairs`` has ``centre``, ``id`` and the ``component`` of ``id``. Sets A and B are similar if they differ
@@ -123,7 +153,7 @@ def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFr
     off = F.concat(F.array_except("elements", "middle"), F.array_except("middle", "elements"))
     apart = store(pairs.join(sets, "id").join(middle, "centre").withColumn("off", off).select(
         F.monotonically_increasing_id().alias("slot"), "centre", "id", "component", "off", F.size("off").alias("n_off"), (F.size("off") - share * F.col("n_shingles")).alias("w"),
-        ((100 + percent) * F.size("off") > (100 - percent) * (F.col("n_shingles") + F.col("n_centre"))).alias("outside")), "differences")
+        ((100 + percent) * F.size("off") > (100 - percent) * (F.col("n_shingles") + F.col("n_centre"))).alias("outside")), "differences", steps)
     least = apart.groupBy("centre").agg(F.min("w").alias("least"), F.min(F.when(F.col("outside"), F.col("w"))).alias("least_outside")).where("least_outside is not null")
     # How many of its rarest elements a set must show to partners outside, and one outside to any. A little more, for rounding.
     shown = lambda other: F.col("n_off") - F.ceil((F.col("w") + F.col(other)) / 2 - 1e-6) + 1
@@ -134,7 +164,7 @@ def _off_centre_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFr
     own = Window.partitionBy("slot")
     place = F.row_number().over(own.orderBy("n", "element")) - F.count("*").over(own)
     ranked = spread.join(rare, ["centre", "element"]).withColumn("place", place).join(sized, "slot").withColumn("rank", F.col("place") + F.col("n_off"))
-    ranked = store(ranked.where("rank <= few or outside and rank <= many").select("centre", "element", "id", "component", "outside", "rank", "few", "many"), "rarest")
+    ranked = store(ranked.where("rank <= few or outside and rank <= many").select("centre", "element", "id", "component", "outside", "rank", "few", "many"), "rarest", steps)
     one = ranked.where("rank <= few").select("centre", "element", "id", "component")
     other = ranked.where("outside and rank <= many").select("centre", "element", F.col("id").alias("other"), F.col("component").alias("there"))
     return one.join(other, ["centre", "element"]).where("component <> there").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
@@ -154,6 +184,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if not 80 <= percent <= 100:
         raise ValueError(f"percent must be 80 to 100, not {percent}")
+    # The sets take more space than the text. They go with all other steps once the groups are known.
+    steps = fresh_path(docs.sparkSession, "set-join")
     dealt, n = blocks.deal(docs.withColumn(id_col, F.col(id_col).cast("bigint")), id_col, text_col, block_bytes)
     limits = bands(Fraction(percent, 100))
     # As many bits as it takes to number the corpus's signatures, and 16 more. Few meet another by chance then, and comparing the sets sorts that out.
@@ -190,46 +222,58 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys, owner = keys[hit], owner[hit]
         by = np.argsort(owner, kind="stable")
         cut = np.searchsorted(owner[by], np.arange(len(use) + 1))
-        keys, shared, sets = keys[by].view(np.int64), [None] * len(rows), [None] * len(rows)
+        keys, shared, sets, outline = keys[by].view(np.int64), [None] * len(rows), [None] * len(rows), [None] * len(rows)
+        counts = outlines(elements, first)
         for i, doc in enumerate(use.tolist()):
             if cut[i + 1] > cut[i]:
                 shared[doc] = keys[cut[i]: cut[i + 1]]
                 sets[doc] = elements[first[i]: first[i + 1]].view(np.int64)
+                outline[doc] = counts[i]
         ids = rows["id"].combine_chunks()
         return pa.table({"id": ids, "n_shingles": size, "same": ids.take(pa.array(same)),
-                         "keys": pa.array(shared, pa.list_(pa.int64())), "elements": pa.array(sets, pa.list_(pa.int64()))})
+                         "keys": pa.array(shared, pa.list_(pa.int64())), "elements": pa.array(sets, pa.list_(pa.int64())),
+                         "outline": pa.array(outline, pa.list_(pa.int16()))})
 
     asked = blocks.repeated_keys(blocks.each_block(dealt, ask, blocks.COUNTED))
-    table = store(blocks.each_block_with(dealt, asked, describe, "id bigint, n_shingles bigint, same bigint, keys array<bigint>, elements array<bigint>"), "sets")
+    table = store(blocks.each_block_with(dealt, asked, describe, "id bigint, n_shingles bigint, same bigint, keys array<bigint>, elements array<bigint>, outline array<smallint>"), "sets", steps)
     sets = table.where("elements is not null").select("id", "n_shingles", "elements")
+    outlined = table.where("outline is not null").select("id", "n_shingles", "outline")
     members = table.where("keys is not null").select("id", F.size("keys").alias("n_keys"), F.explode("keys").alias("key"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the candidate pairs (a, b) that are similar enough."""
+        """Those of the candidate pairs (a, b) that are similar enough. Whole sets move only for pairs whose sizes and outlines allow it."""
         sized = pairs.distinct()
         for end in ("a", "b"):
-            sized = sized.join(table.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}")), end)
+            sized = sized.join(outlined.select(F.col("id").alias(end), F.col("n_shingles").alias(f"n_{end}"), F.col("outline").alias(f"outline_{end}")), end)
+        differ = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+        sized = store(sized.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "n_a", "n_b"), "candidates", steps)
         for end in ("a", "b"):
-            sized = sized.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").join(
-                sets.select(F.col("id").alias(end), F.col("elements").alias(f"set_{end}")), end)
+            sized = sized.join(sets.select(F.col("id").alias(end), F.col("elements").alias(f"set_{end}")), end)
         common = F.size(F.array_intersect("set_a", "set_b"))
         return sized.where(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
     # A group of near copies shares many keys. Comparing all with one centre of each key links most
     # of it without all its pairs. Where a centre's partners are still in different groups, what sets
     # them apart from the centre tells which of them may be similar to one another.
-    centred = store(_centres(members), "stars")
+    centred = store(_centres(members), "stars", steps)
     stars = centred.select("id", "centre").distinct()
-    links = store(linked(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))), "links")
+    links = store(linked(stars.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))), "links", steps)
     groups = components(links)
     named = centred.where("key is not null").join(groups.select("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parted = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = store(named.join(parted, "key", "left_semi").select("centre", "id", "component").distinct(), "apart")
-    more = store(linked(_off_centre_pairs(apart, sets, percent)), "links")
+    apart = store(named.join(parted, "key", "left_semi").select("centre", "id", "component").distinct(), "apart", steps)
+    partners = apart.join(outlined, "id")
+    large = store(partners.groupBy("centre").agg(F.count("*").alias("n"), F.max("n_shingles").alias("most")).where((F.col("n") > _PARTNERS) | (F.col("most") > _OUTLINED)).select("centre"), "large", steps)
+    pairs = _partners_alike(partners.join(large, "centre", "left_anti"), percent)
+    if not large.isEmpty():
+        pairs = pairs.union(_off_centre_pairs(apart.join(large, "centre", "left_semi"), sets, percent, steps))
+    more = store(linked(pairs), "links", steps)
     if not more.isEmpty():
         groups = components(links.union(more))
-    return table.join(groups.select(F.col("id").alias("same"), "component"), "same", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "same").alias("component_id"))
+    found = store(table.join(groups.select(F.col("id").alias("same"), "component"), "same", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "same").alias("component_id")), "groups")
+    remove_own(docs.sparkSession, steps)
+    return found
 
 
 def shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,9 +116,20 @@ def test_similar_sets_share_a_group(docs, rows, shingle, percent):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("shingle, percent", [(3, 90), (5, 80)])
-def test_links_among_copies_that_differ_from_their_centre(spark, shingle, percent):
-    """Many edited copies of one text, most of them not similar enough to the others."""
+def test_outlines_differ_no_more_than_their_sets():
+    draw = np.random.default_rng(4)
+    sets = [draw.choice(2000, n, replace=False).astype(np.uint64) for n in (0, 1, 300, 900, 900, 1500)]
+    outline = set_join.outlines(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).astype(int)
+    assert outline.sum(1).tolist() == [len(x) for x in sets]
+    for a, x in zip(sets, outline):
+        for b, y in zip(sets, outline):
+            assert (np.abs(x - y).sum() == 0) if a is b else 0 < np.abs(x - y).sum() <= len(np.setxor1d(a, b))
+
+
+@pytest.mark.parametrize("shingle, percent, partners", [(3, 90, 1000), (5, 80, 1000), (3, 90, 0), (5, 80, 0)])
+def test_links_among_copies_that_differ_from_their_centre(spark, monkeypatch, shingle, percent, partners):
+    """Many edited copies of one text, most of them not similar enough to the others, compared in both ways."""
+    monkeypatch.setattr(set_join, "_PARTNERS", partners)
     draw = random.Random(3)
     base, sets = [str(i) for i in range(150)], {}
     for i in range(300):
@@ -138,6 +149,13 @@ def test_links_among_copies_that_differ_from_their_centre(spark, shingle, percen
     assert {r.doc_id: r.component_id for r in got.collect()} == group
 
 
+def test_groups_leave_no_sets_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(set_join, "fresh_path", lambda _, name: f"{tmp_path}/{name}")
+    docs = spark.createDataFrame([(1, "a b c"), (2, "A b c"), (3, "d")], "doc_id long, text string")
+    assert sorted(map(tuple, set_join.similar_groups(docs).collect())) == [(1, 1, 1), (2, 1, 1), (3, 1, 3)]
+    assert not list(tmp_path.iterdir())
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 80)], "a long, b long")
     assert {r.id: r.component for r in components(links).collect()} == {**dict.fromkeys(range(41), 0), 80: 80, 90: 80}
