@@ -228,3 +228,16 @@ def test_years_hold_their_rows_one_after_another(spark, archive_dir, monkeypatch
     monkeypatch.setattr(forecast, "precision_after", recorded)
     assert forecast.yearly_backtest(spark, archive_dir).count() == len(most) == 3
     assert max(most) == 1
+
+
+def test_many_matches_are_learned_from_as_groups(spark, monkeypatch):
+    """Every row counts in its group, and the model fits the codes of single opponents."""
+    learned, assemble = [], forecast._assemble
+    monkeypatch.setattr(forecast, "GROUPED_ROWS", 100_000)
+    monkeypatch.setattr(forecast, "_assemble", lambda rows, predictors: learned.append(rows) or assemble(rows, predictors))
+    rows = spark.range(200_000).select((F.col("id") % 2).alias("venue_code"), (F.col("id") % 93).alias("opp_code"), F.lit(15).alias("hour"), (F.col("id") % 7).alias("day_code"))
+    rows = rows.withColumn("target", (F.col("opp_code") >= 48).cast("int"))
+    model = forecast.fit(rows, forecast.SCHEDULE, ["opp_code", "day_code"])
+    # 93 opponents in 31 ranges, 2 venues and 7 weekdays, each drawn from 100 times.
+    assert learned[0].agg(F.count("*"), F.round(F.sum("weight"))).first() == (31 * 2 * 7 * 100, 200_000)
+    assert forecast.score(model, rows.limit(5000), forecast.SCHEDULE).where("predicted <> target").isEmpty()
