@@ -17,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchside.plans import forecast
-from pitchside.sources.tables import MATCH_COLUMNS, SCHEMAS
+from pitchside.sources.tables import MATCH_COLUMNS, SCHEMAS, STATS
 
 LEAGUES = [(1, "North League", "Northland", 1, 6, "North Cup"),
            (2, "South League", "Southland", 1, 6, "South Cup")]
@@ -241,3 +241,11 @@ def test_many_matches_are_learned_from_as_groups(spark, monkeypatch):
     # 93 opponents in 31 ranges, 2 venues and 7 weekdays, each drawn from 100 times.
     assert learned[0].agg(F.count("*"), F.round(F.sum("weight"))).first() == (31 * 2 * 7 * 100, 200_000)
     assert forecast.score(model, rows.limit(5000), forecast.SCHEDULE).where("predicted <> target").isEmpty()
+
+
+def test_games_are_stored_without_what_is_behind_their_form(spark, archive_dir, monkeypatch):
+    stored, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, *args: stored.append(set(rows.columns)) or checkpoint(rows, *args))
+    assert forecast.game_feature_rows(spark, archive_dir).count() > 100
+    assert len(stored) == 1 and not stored[0] & {*STATS, "comp", "scraped_at"}
